@@ -141,3 +141,42 @@ def opening_hours_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommended opening hours per city."""
     return opening_hours_by_city_from(layers.load_silver(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB dialect) ---------------------------------------------
+
+_SILVER = "WITH " + layers.SILVER_SQL_CTE
+
+POPULAR_MERCHANT_CITIES_SQL = _SILVER + "," + gold._SHARES + """,
+leaders AS (
+  SELECT merchant_name FROM shares WHERE merchant_name IS NOT NULL GROUP BY merchant_name
+  ORDER BY SUM(tx_count) DESC, merchant_name ASC LIMIT 10)
+SELECT city_id, COUNT(DISTINCT merchant_name) AS merchant_count, SUM(tx_count) AS tx_count
+FROM shares WHERE merchant_name IN (SELECT merchant_name FROM leaders) GROUP BY city_id"""
+
+CATEGORY_ADVICE_PER_CITY_SQL = _SILVER + "," + gold._SHARES + """
+SELECT city_id, category, category_share, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_id ORDER BY category_share DESC, category ASC) AS rank
+  FROM (SELECT DISTINCT city_id, category, category_share FROM shares WHERE city_id IS NOT NULL))
+WHERE rank <= 1"""
+
+CITY_CATEGORY_ASSOCIATION_SQL = _SILVER + """,
+cells AS (SELECT city_id, category, COUNT(*) AS o FROM silver WHERE city_id IS NOT NULL GROUP BY ALL),
+terms AS (
+  SELECT o, SUM(o) OVER (PARTITION BY city_id) AS r, SUM(o) OVER (PARTITION BY category) AS c, city_id, category
+  FROM cells),
+stats AS (
+  SELECT SUM(o) AS n, SUM(o * o / (r * c)) AS s, COUNT(DISTINCT city_id) AS rr, COUNT(DISTINCT category) AS cc
+  FROM terms)
+SELECT CAST(COALESCE(n, 0) AS BIGINT) AS n, n * (s - 1) AS chi2,
+       CASE WHEN n > 0 AND least(rr, cc) > 1 THEN sqrt(greatest(n * (s - 1), 0) / (n * (least(rr, cc) - 1))) END AS cramers_v
+FROM stats"""
+
+MONTHLY_SEASONALITY_SQL = _SILVER + "," + gold._CUBE_REPORT + """,
+series AS (SELECT year_month, SUM(sales_amount) AS sales_amount FROM cube GROUP BY ALL),
+per_month AS (
+  SELECT CAST(substr(year_month, 6, 2) AS INTEGER) AS month, COUNT(*) AS years,
+         avg(CAST(sales_amount AS DOUBLE)) AS avg_sales
+  FROM series WHERE year_month IS NOT NULL AND sales_amount IS NOT NULL GROUP BY 1)
+SELECT month, years, avg_sales, CAST(row_number() OVER (ORDER BY avg_sales DESC, month ASC) AS INTEGER) AS rank
+FROM per_month"""

@@ -224,3 +224,89 @@ def monthly_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and rounded sales per hour of day in hour order."""
     return hourly_profile(sales_cube(layers.load_report_frame(spark, data_dir), rounded=True))
+
+
+# Reference SQL (DuckDB dialect) for the analyses above -----------------------
+
+_SILVER = "WITH " + layers.SILVER_SQL_CTE
+_MONEY = "CAST(SUM(CAST(purchase_amount AS DECIMAL(28,6))) AS DOUBLE)"
+_MONEY_CENTS = "CAST(round(SUM(CAST(purchase_amount AS DECIMAL(28,6))), 2) AS DECIMAL(20,2))"
+_MEAN_CENTS = "CAST(round(CAST(avg(purchase_amount) AS DECIMAL(38,10)), 2) AS DOUBLE)"
+
+TOP_MERCHANTS_MONTH_CITY_SQL = _SILVER + f"""
+SELECT year_month, city_id, merchant_name, purchase_total, sales_count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY year_month, city_id
+                               ORDER BY purchase_total DESC NULLS LAST, merchant_name ASC NULLS LAST) AS rank
+  FROM (SELECT year_month, city_id, merchant_name, {_MONEY} AS purchase_total, COUNT(*) AS sales_count
+        FROM silver GROUP BY ALL))
+WHERE rank <= 5"""
+
+AVG_SALE_MERCHANT_STATE_SQL = _SILVER + """
+SELECT merchant_name, state_id,
+       CAST(SUM(CAST(purchase_amount AS DECIMAL(28,6))) AS DOUBLE) / COUNT(purchase_amount) AS avg_amount
+FROM silver GROUP BY ALL ORDER BY avg_amount DESC NULLS LAST"""
+
+TOP_HOURS_CATEGORY_SQL = _SILVER + f"""
+SELECT category, hour, total_sales, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY total_sales DESC NULLS LAST, hour ASC NULLS LAST) AS rank
+  FROM (SELECT category, hour, {_MONEY} AS total_sales FROM silver GROUP BY ALL))
+WHERE rank <= 3"""
+
+_SHARES = """
+cells AS (SELECT city_id, category, merchant_name, COUNT(*) AS tx_count FROM silver GROUP BY ALL),
+cat AS (SELECT city_id, category, COUNT(*) AS category_tx_count FROM silver GROUP BY ALL),
+city AS (SELECT city_id, COUNT(*) AS city_tx_total FROM silver GROUP BY ALL),
+shares AS (
+  SELECT c.city_id, c.category, c.merchant_name, c.tx_count, k.category_tx_count, t.city_tx_total,
+         k.category_tx_count / t.city_tx_total AS category_share
+  FROM cells c LEFT JOIN cat k ON c.city_id = k.city_id AND c.category = k.category
+  LEFT JOIN city t ON c.city_id = t.city_id)"""
+
+CITY_CATEGORY_SHARE_SQL = _SILVER + "," + _SHARES + "\nSELECT * FROM shares"
+
+SALES_CUBE_SQL = _SILVER + f"""
+SELECT city_id, category, year_month, hour, {_MONEY} AS sales_amount, COUNT(*) AS sales_count,
+       avg(installments) AS avg_installments
+FROM silver GROUP BY ALL"""
+
+TOP_MERCHANTS_MONTH_CITY_REPORT_SQL = _SILVER + f"""
+SELECT merchant_name, year_month, city_id, purchase_total, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY year_month, city_id
+                               ORDER BY purchase_total DESC NULLS LAST, merchant_name ASC NULLS LAST) AS rank
+  FROM (SELECT year_month, city_id, merchant_name, CAST({_MONEY_CENTS} AS DOUBLE) AS purchase_total
+        FROM silver GROUP BY ALL))
+WHERE rank <= 5"""
+
+AVG_SALE_MERCHANT_STATE_REPORT_SQL = _SILVER + f"""
+SELECT merchant_name, state_id, {_MEAN_CENTS} AS avg_purchase_amount
+FROM silver GROUP BY ALL ORDER BY avg_purchase_amount DESC NULLS LAST"""
+
+TOP_HOURS_CATEGORY_REPORT_SQL = _SILVER + f"""
+SELECT category, hour, total_sales, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY total_sales DESC NULLS LAST, hour ASC NULLS LAST) AS rank
+  FROM (SELECT category, hour, {_MONEY_CENTS} AS total_sales FROM silver GROUP BY ALL))
+WHERE rank <= 3"""
+
+CITY_CATEGORY_SHARE_REPORT_SQL = CITY_CATEGORY_SHARE_SQL + """
+ORDER BY tx_count DESC, city_id ASC NULLS FIRST, category_share DESC NULLS LAST"""
+
+_CUBE_REPORT = f"""
+cube AS (
+  SELECT city_id, category, year_month, hour, {_MONEY_CENTS} AS sales_amount, COUNT(*) AS sales_count,
+         CAST(round(CAST(avg(installments) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_installments
+  FROM silver GROUP BY ALL)"""
+
+SALES_CUBE_REPORT_SQL = _SILVER + "," + _CUBE_REPORT + "\nSELECT * FROM cube"
+
+TOP_CITIES_BY_SALES_SQL = _SILVER + "," + _CUBE_REPORT + """
+SELECT city_id, CAST(SUM(sales_amount) AS DECIMAL(30,2)) AS total_sales FROM cube GROUP BY ALL
+ORDER BY total_sales DESC NULLS LAST, city_id ASC NULLS LAST LIMIT 5"""
+
+MONTHLY_SALES_SERIES_SQL = _SILVER + "," + _CUBE_REPORT + """
+SELECT year_month, CAST(SUM(sales_amount) AS DECIMAL(30,2)) AS sales_amount FROM cube GROUP BY ALL
+ORDER BY year_month ASC NULLS FIRST"""
+
+HOURLY_SALES_PROFILE_SQL = _SILVER + "," + _CUBE_REPORT + """
+SELECT hour, SUM(sales_count) AS total_sales_count, CAST(SUM(sales_amount) AS DECIMAL(30,2)) AS total_sales_amount,
+       CAST(regexp_replace(hour, '00$', '') AS INTEGER) AS hour_int
+FROM cube GROUP BY ALL ORDER BY hour_int ASC NULLS FIRST"""

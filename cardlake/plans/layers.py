@@ -88,3 +88,74 @@ def dedupe_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_year_month(df: DataFrame, ts: str = "purchase_date") -> DataFrame:
     return df.withColumn("year_month", buckets.year_month(F.col(ts)))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names.
+# It restates the cleaning rules independently of the DataFrame code so tests
+# can compare the two; every analysis's reference SQL starts from these.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+_NUMBER_RE = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+
+NORMALIZED_SQL_CTE = rf"""
+raw_text AS (
+  SELECT *, trim(purchase_date, {_WS}) AS _d, trim(purchase_amount, {_WS}) AS _a,
+         trim(installments, {_WS}) AS _i
+  FROM purchases
+),
+normalized AS (
+  SELECT purchase_id, card_id, merchant_id,
+    CASE
+      WHEN regexp_full_match(_d, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+        THEN try_strptime(_d, '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_full_match(_d, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(Z|[+-]\d{{2}}:\d{{2}})?')
+        THEN try_strptime(substr(_d, 1, 19), '%Y-%m-%dT%H:%M:%S')
+             - to_minutes(CASE WHEN length(_d) = 25
+                 THEN (CASE WHEN substr(_d, 20, 1) = '-' THEN -1 ELSE 1 END)
+                      * (CAST(substr(_d, 21, 2) AS INTEGER) * 60 + CAST(substr(_d, 24, 2) AS INTEGER))
+                 ELSE 0 END)
+      WHEN regexp_full_match(_d, '\d{{4}}-\d{{2}}-\d{{2}}') THEN try_strptime(_d, '%Y-%m-%d')
+    END AS purchase_date,
+    CASE WHEN regexp_full_match(_a, '{_NUMBER_RE}') AND isfinite(TRY_CAST(_a AS DOUBLE))
+      THEN TRY_CAST(_a AS DOUBLE) END AS purchase_amount,
+    COALESCE(CASE WHEN regexp_full_match(_i, '{_NUMBER_RE}') AND isfinite(TRY_CAST(_i AS DOUBLE))
+      THEN TRY_CAST(trunc(TRY_CAST(_i AS DOUBLE)) AS INTEGER) END, 0) AS installments,
+    COALESCE(category, 'Unknown category') AS category,
+    city_id, state_id, authorized_flag, CAST(received_at AS TIMESTAMP) AS received_at,
+    purchase_date AS date_text, purchase_amount AS amount_text, installments AS installments_text,
+    category AS category_text,
+    CASE WHEN regexp_full_match(_i, '{_NUMBER_RE}') AND isfinite(TRY_CAST(_i AS DOUBLE))
+      THEN TRY_CAST(trunc(TRY_CAST(_i AS DOUBLE)) AS INTEGER) END AS installments_read
+  FROM raw_text
+)"""
+
+SILVER_SQL_CTE = NORMALIZED_SQL_CTE + r""",
+bronze AS (
+  SELECT n.merchant_id, n.purchase_id, n.card_id, n.purchase_date, n.purchase_amount, n.installments,
+         n.category, n.city_id, n.state_id, n.authorized_flag, n.received_at,
+         COALESCE(m.merchant_name, n.merchant_id) AS merchant_name
+  FROM normalized n LEFT JOIN merchants m ON n.merchant_id = m.merchant_id
+),
+silver AS (
+  SELECT *, strftime(purchase_date, '%Y-%m') AS year_month,
+         strftime(purchase_date, '%H') || '00' AS hour,
+         CASE WHEN installments > 1 THEN 1 ELSE 0 END AS is_installment
+  FROM bronze
+)"""
+
+NORMALIZE_PURCHASES_SQL = "WITH " + NORMALIZED_SQL_CTE + """
+SELECT purchase_id, card_id, merchant_id, purchase_date, purchase_amount, installments, category,
+       city_id, state_id, authorized_flag, received_at FROM normalized"""
+
+PREPARE_REPORT_FRAME_SQL = "WITH " + SILVER_SQL_CTE + """
+SELECT merchant_id, purchase_id, card_id, purchase_date, purchase_amount, installments, category, city_id,
+       state_id, authorized_flag, received_at, merchant_name, year_month FROM silver"""
+
+DEDUPE_PURCHASES_SQL = """
+SELECT purchase_id, card_id, merchant_id, purchase_date, purchase_amount, installments, category,
+       city_id, state_id, authorized_flag, CAST(received_at AS TIMESTAMP) AS received_at
+FROM purchases
+QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY received_at) = 1"""
+
+TRANSFORM_SILVER_SQL = "WITH " + SILVER_SQL_CTE + "\nSELECT * FROM silver"
+
+INGEST_BRONZE_SQL = "WITH " + SILVER_SQL_CTE + "\nSELECT * FROM bronze"

@@ -208,3 +208,85 @@ def city_share_of_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top merchants per month and city with their rank movement."""
     return merchant_rank_movement_from(layers.load_silver(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) ---------------------------------------------
+
+_SILVER = "WITH " + layers.SILVER_SQL_CTE
+_MONEY = "CAST(SUM(CAST(purchase_amount AS DECIMAL(28,6))) AS DOUBLE)"
+
+CATEGORY_MIX_BY_STATE_SQL = _SILVER + """
+SELECT state_id,
+  COUNT(*) FILTER (WHERE category = 'A') AS cat_a,
+  COUNT(*) FILTER (WHERE category = 'B') AS cat_b,
+  COUNT(*) FILTER (WHERE category = 'C') AS cat_c,
+  COUNT(*) FILTER (WHERE category = 'Unknown category') AS cat_unknown,
+  COUNT(*) FILTER (WHERE category NOT IN ('A', 'B', 'C', 'Unknown category')) AS cat_other
+FROM silver GROUP BY state_id"""
+
+SALES_ROLLUP_CITY_CATEGORY_SQL = _SILVER + f"""
+SELECT city_id, category, CAST(CASE grouping(city_id, category) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       COUNT(*) AS purchases, {_MONEY} AS sales
+FROM silver GROUP BY ROLLUP (city_id, category)"""
+
+INSTALLMENT_PROFILE_BY_CATEGORY_SQL = _SILVER + """
+SELECT category, COUNT(*) AS purchases,
+       COUNT(*) FILTER (WHERE is_installment = 1) / COUNT(*) AS installment_share,
+       avg(installments) AS avg_installments,
+       COALESCE(CAST(SUM(CAST(purchase_amount AS DECIMAL(28,6))) FILTER (WHERE is_installment = 1) AS DOUBLE), 0.0)
+         AS installment_sales
+FROM silver GROUP BY category"""
+
+REFUND_SHARE_BY_MERCHANT_SQL = _SILVER + """
+SELECT merchant_name, COUNT(*) AS purchases, COUNT(*) FILTER (WHERE purchase_amount < 0) AS refunds,
+       COALESCE(CAST(SUM(CAST(purchase_amount AS DECIMAL(28,6))) FILTER (WHERE purchase_amount < 0) AS DOUBLE), 0.0)
+         AS refund_amount,
+       COUNT(*) FILTER (WHERE purchase_amount < 0) / COUNT(*) AS refund_share
+FROM silver GROUP BY merchant_name"""
+
+MEDIAN_AMOUNT_BY_CITY_SQL = _SILVER + """
+SELECT city_id, COUNT(purchase_amount) AS n,
+       quantile_cont(purchase_amount, 0.25) AS p25, quantile_cont(purchase_amount, 0.5) AS median,
+       quantile_cont(purchase_amount, 0.75) AS p75
+FROM silver WHERE purchase_amount IS NOT NULL GROUP BY city_id"""
+
+PARETO_MERCHANTS_BY_CITY_SQL = _SILVER + """,
+totals AS (
+  SELECT city_id, merchant_name, SUM(CAST(purchase_amount AS DECIMAL(28,6))) AS total
+  FROM silver WHERE city_id IS NOT NULL AND purchase_amount IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER w AS position, SUM(total) OVER w AS cum,
+         SUM(total) OVER (PARTITION BY city_id) AS city_total
+  FROM totals
+  WINDOW w AS (PARTITION BY city_id ORDER BY total DESC, merchant_name ASC NULLS LAST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT city_id, merchant_name, CAST(total AS DOUBLE) AS total, CAST(position AS INTEGER) AS position,
+       CAST(cum AS DOUBLE) / CAST(city_total AS DOUBLE) AS cumulative_share
+FROM ranked WHERE city_total > 0 AND cum - total < city_total * 0.8"""
+
+MARKET_CONCENTRATION_CITY_CATEGORY_SQL = _SILVER + "," + gold._SHARES + """
+SELECT city_id, category, SUM(tx_count) AS purchases, COUNT(*) AS merchants,
+       SUM(tx_count * tx_count) / (SUM(tx_count) * SUM(tx_count)) AS hhi,
+       MAX(tx_count) / SUM(tx_count) AS top_share
+FROM shares WHERE city_id IS NOT NULL GROUP BY ALL"""
+
+CITY_SHARE_OF_STATE_SQL = _SILVER + """,
+cities AS (
+  SELECT state_id, city_id, SUM(CAST(purchase_amount AS DECIMAL(28,6))) AS c FROM silver
+  WHERE purchase_amount IS NOT NULL AND city_id IS NOT NULL AND state_id IS NOT NULL GROUP BY ALL)
+SELECT state_id, city_id, CAST(c AS DOUBLE) AS city_sales, CAST(SUM(c) OVER (PARTITION BY state_id) AS DOUBLE) AS state_sales,
+       CASE WHEN SUM(c) OVER (PARTITION BY state_id) <> 0
+            THEN CAST(c AS DOUBLE) / CAST(SUM(c) OVER (PARTITION BY state_id) AS DOUBLE) END AS share
+FROM cities"""
+
+MERCHANT_RANK_MOVEMENT_SQL = _SILVER + f""",
+ranked AS (
+  SELECT *, CAST(substr(year_month, 1, 4) AS INTEGER) * 12 + CAST(substr(year_month, 6, 2) AS INTEGER) AS m
+  FROM (SELECT *, CAST(row_number() OVER (PARTITION BY year_month, city_id
+                  ORDER BY purchase_total DESC NULLS LAST, merchant_name ASC NULLS LAST) AS INTEGER) AS rank
+        FROM (SELECT year_month, city_id, merchant_name, {_MONEY} AS purchase_total
+              FROM silver WHERE year_month IS NOT NULL GROUP BY ALL))
+  WHERE rank <= 5)
+SELECT a.year_month, a.city_id, a.merchant_name, a.purchase_total, a.rank, b.rank AS prev_rank, b.rank - a.rank AS rank_change
+FROM ranked a LEFT JOIN ranked b
+  ON a.city_id IS NOT DISTINCT FROM b.city_id AND a.merchant_name IS NOT DISTINCT FROM b.merchant_name AND a.m = b.m + 1"""

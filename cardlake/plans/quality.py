@@ -229,3 +229,40 @@ def shared_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant names carried by several ids."""
     return shared_merchant_names_from(_merchants(spark, data_dir), layers.load_silver(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB dialect) ---------------------------------------------
+
+UNMATCHED_MERCHANT_IDS_SQL = "WITH " + layers.NORMALIZED_SQL_CTE + """
+SELECT merchant_id, COUNT(*) AS purchases, MIN(purchase_date) AS first_purchase, MAX(purchase_date) AS last_purchase
+FROM normalized
+WHERE merchant_id IS NOT NULL AND merchant_id NOT IN (SELECT merchant_id FROM merchants)
+GROUP BY merchant_id"""
+
+SHARED_MERCHANT_NAMES_SQL = "WITH " + layers.SILVER_SQL_CTE + """,
+shared AS (
+  SELECT merchant_name, COUNT(DISTINCT merchant_id) AS id_count FROM merchants
+  WHERE merchant_name IS NOT NULL GROUP BY merchant_name HAVING COUNT(DISTINCT merchant_id) > 1)
+SELECT s.merchant_name, s.id_count, (SELECT COUNT(*) FROM silver v WHERE v.merchant_name = s.merchant_name) AS silver_rows
+FROM shared s"""
+
+DUPLICATE_MERCHANT_IDS_SQL = """
+SELECT merchant_id, COUNT(*) AS rows, list_sort(list_distinct(list(merchant_name))) AS names,
+       CAST(len(list_distinct(list(merchant_name))) AS INTEGER) AS name_count
+FROM merchants GROUP BY merchant_id HAVING COUNT(*) > 1"""
+
+DATA_QUALITY_REPORT_SQL = "WITH " + layers.NORMALIZED_SQL_CTE + """,
+flagged AS (SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY received_at) AS arrival FROM normalized)
+SELECT CAST(received_at AS DATE) AS arrival_date, COUNT(*) AS rows,
+  COUNT(*) FILTER (WHERE date_text IS NULL) AS null_date,
+  COUNT(*) FILTER (WHERE date_text IS NOT NULL AND purchase_date IS NULL) AS bad_date,
+  COUNT(*) FILTER (WHERE amount_text IS NULL) AS null_amount,
+  COUNT(*) FILTER (WHERE amount_text IS NOT NULL AND purchase_amount IS NULL) AS bad_amount,
+  COUNT(*) FILTER (WHERE installments_text IS NOT NULL AND installments_read IS NULL) AS bad_installments,
+  COUNT(*) FILTER (WHERE category_text IS NULL) AS null_category,
+  COUNT(*) FILTER (WHERE merchant_id IS NULL) AS null_merchant,
+  COUNT(*) FILTER (WHERE merchant_id IS NOT NULL AND merchant_id NOT IN (SELECT merchant_id FROM merchants))
+    AS unknown_merchant,
+  COUNT(*) FILTER (WHERE city_id IS NULL OR city_id = -1) AS unknown_city,
+  COUNT(*) FILTER (WHERE arrival > 1) AS redelivered
+FROM flagged GROUP BY 1"""

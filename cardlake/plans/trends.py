@@ -216,3 +216,88 @@ def merchant_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many paying cards come back to each merchant."""
     use_utc(spark)
     return repeat_customers_from(tables.read_purchases(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) ---------------------------------------------
+
+_SILVER = "WITH " + layers.SILVER_SQL_CTE
+_NORMALIZED = "WITH " + layers.NORMALIZED_SQL_CTE
+_MONEY = "CAST(SUM(CAST(purchase_amount AS DECIMAL(28,6))) AS DOUBLE)"
+
+CUMULATIVE_CITY_SALES_SQL = _SILVER + """,
+monthly AS (
+  SELECT city_id, year_month, COALESCE(SUM(CAST(purchase_amount AS DECIMAL(28,6))), 0) AS s
+  FROM silver WHERE year_month IS NOT NULL GROUP BY ALL)
+SELECT city_id, year_month, CAST(s AS DOUBLE) AS month_sales,
+       CAST(SUM(s) OVER (PARTITION BY city_id ORDER BY year_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         AS running_sales
+FROM monthly"""
+
+MONTH_OVER_MONTH_CITY_GROWTH_SQL = _SILVER + """,
+monthly AS (
+  SELECT city_id, year_month, CAST(COALESCE(SUM(CAST(purchase_amount AS DECIMAL(28,6))), 0) AS DOUBLE) AS month_sales,
+         CAST(substr(year_month, 1, 4) AS INTEGER) * 12 + CAST(substr(year_month, 6, 2) AS INTEGER) AS m
+  FROM silver WHERE year_month IS NOT NULL GROUP BY city_id, year_month)
+SELECT a.city_id, a.year_month, a.month_sales, b.month_sales AS prev_sales,
+       CASE WHEN b.month_sales <> 0 THEN a.month_sales / b.month_sales - 1 END AS growth
+FROM monthly a LEFT JOIN monthly b ON a.city_id IS NOT DISTINCT FROM b.city_id AND a.m = b.m + 1"""
+
+MISSING_CATEGORY_RATE_BY_MONTH_SQL = _SILVER + """
+SELECT year_month, COUNT(*) AS rows, COUNT(*) FILTER (WHERE category = 'Unknown category') AS unknown_rows,
+       COUNT(*) FILTER (WHERE category = 'Unknown category') / COUNT(*) AS unknown_share
+FROM silver GROUP BY year_month"""
+
+LATE_ARRIVALS_BY_MONTH_SQL = _NORMALIZED + """
+SELECT strftime(purchase_date, '%Y-%m') AS year_month, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE received_at - purchase_date > INTERVAL 24 HOURS) AS late_rows,
+       COUNT(*) FILTER (WHERE received_at - purchase_date > INTERVAL 720 HOURS) AS very_late_rows,
+       MAX(epoch_us(received_at) - epoch_us(purchase_date)) / 3600000000.0 AS max_delay_hours
+FROM normalized WHERE purchase_date IS NOT NULL GROUP BY 1"""
+
+MERCHANT_ACTIVITY_SPAN_SQL = _NORMALIZED + f"""
+SELECT merchant_id, COUNT(*) AS purchases, {_MONEY} AS total_amount, MIN(purchase_date) AS first_purchase,
+       MAX(purchase_date) AS last_purchase, COUNT(DISTINCT strftime(purchase_date, '%Y-%m')) AS active_months
+FROM normalized WHERE merchant_id IS NOT NULL GROUP BY merchant_id"""
+
+DORMANT_MERCHANTS_SQL = _NORMALIZED + """,
+per AS (
+  SELECT merchant_id, MAX(purchase_date) AS last_purchase, COUNT(*) AS purchases FROM normalized
+  WHERE merchant_id IS NOT NULL AND purchase_date IS NOT NULL GROUP BY merchant_id)
+SELECT * FROM per WHERE last_purchase < (SELECT MAX(last_purchase) FROM per) - INTERVAL 2160 HOURS"""
+
+NEW_MERCHANTS_BY_MONTH_SQL = _NORMALIZED + """,
+firsts AS (
+  SELECT merchant_id, strftime(MIN(purchase_date), '%Y-%m') AS year_month FROM normalized
+  WHERE merchant_id IS NOT NULL AND purchase_date IS NOT NULL GROUP BY merchant_id),
+monthly AS (SELECT year_month, COUNT(*) AS new_merchants FROM firsts GROUP BY year_month)
+SELECT year_month, new_merchants,
+       CAST(SUM(new_merchants) OVER (ORDER BY year_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS merchants_to_date
+FROM monthly"""
+
+WEEKDAY_HOUR_SALES_SQL = _SILVER + f"""
+SELECT CAST(isodow(purchase_date) AS INTEGER) AS weekday, CAST(hour(purchase_date) AS INTEGER) AS hour_of_day,
+       COUNT(*) AS purchases, {_MONEY} AS sales
+FROM silver WHERE purchase_date IS NOT NULL GROUP BY 1, 2"""
+
+MERCHANT_MONTHLY_SUMMARY_SQL = _NORMALIZED + f"""
+SELECT merchant_id, strftime(purchase_date, '%Y-%m') AS year_month, COUNT(*) AS purchases, {_MONEY} AS sales,
+       {_MONEY} / COUNT(purchase_amount) AS avg_amount, COUNT(DISTINCT card_id) AS cards
+FROM normalized WHERE merchant_id IS NOT NULL AND purchase_date IS NOT NULL GROUP BY 1, 2"""
+
+MERCHANT_REPEAT_CUSTOMERS_SQL = """
+WITH per_card AS (
+  SELECT merchant_id, card_id, COUNT(DISTINCT purchase_id) AS p FROM purchases
+  WHERE merchant_id IS NOT NULL AND card_id IS NOT NULL GROUP BY ALL)
+SELECT merchant_id, COUNT(*) AS cards, COUNT(*) FILTER (WHERE p >= 2) AS repeat_cards,
+       COUNT(*) FILTER (WHERE p >= 2) / COUNT(*) AS repeat_share
+FROM per_card GROUP BY merchant_id"""
+
+YOY_MONTHLY_GROWTH_SQL = _SILVER + "," + gold._CUBE_REPORT + """,
+series AS (
+  SELECT year_month, CAST(SUM(sales_amount) AS DECIMAL(30,2)) AS sales_amount,
+         CAST(substr(year_month, 1, 4) AS INTEGER) * 12 + CAST(substr(year_month, 6, 2) AS INTEGER) AS m
+  FROM cube WHERE year_month IS NOT NULL GROUP BY year_month)
+SELECT a.year_month, a.sales_amount, b.sales_amount AS prior_sales,
+       CASE WHEN b.sales_amount <> 0 THEN CAST(a.sales_amount AS DOUBLE) / CAST(b.sales_amount AS DOUBLE) - 1 END AS growth
+FROM series a LEFT JOIN series b ON a.m = b.m + 12"""

@@ -77,7 +77,7 @@ def quarantine(
     Returns the row count per reason of the quarantined rows.
     """
     use_utc(spark)
-    bad, good = split_bad_rows(spark.read.parquet(purchases_path))
+    bad, good = split_bad_rows(tables.spread(spark.read.parquet(purchases_path)))
     sinks.overwrite_parquet(bad, quarantine_path)
     merchants = tables.read_merchants(spark, merchants_path)
     sinks.overwrite_parquet(layers.bronze(good, merchants), bronze_path)

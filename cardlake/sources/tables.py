@@ -33,9 +33,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan has fewer splits than cores.
+
+    A feed delivered as a few large unsplittable row groups would otherwise
+    parse and pre-aggregate in a handful of tasks.  Inputs with at least one
+    split per core, the normal case at scale, are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw text purchase feed."""
-    return read_table(spark, data_dir, PURCHASES)
+    """The raw text purchase feed, spread over all cores (see ``spread``)."""
+    return spread(read_table(spark, data_dir, PURCHASES))
 
 
 def read_merchants(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:

@@ -41,9 +41,10 @@ def heavy_hitters(df: DataFrame, key: str, support: float, counters: int = 10_00
 
     Each task summarises its rows into at most ``counters`` weighted values
     (a Misra-Gries summary); the summaries are merged by value.  Estimates
-    undercount by at most N / (counters + 1), so with the default every value
-    at or above ``support`` is found and none below ``support`` minus that
-    margin is reported.  Only the summaries cross the network, never the rows.
+    undercount by at most N / (counters + 1); every value whose estimate
+    reaches ``support`` * N minus that margin is reported, so every value at
+    or above ``support`` is found and none below ``support`` * N minus the
+    margin is.  Only the summaries cross the network, never the rows.
     """
     rows = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias(key))
     summaries = rows.mapInPandas(
@@ -52,7 +53,7 @@ def heavy_hitters(df: DataFrame, key: str, support: float, counters: int = 10_00
     merged = summaries.groupBy("item", "is_total").agg(F.sum("weight").alias("weight"))
     total = merged.where("is_total").agg(F.sum("weight")).first()[0] or 0
     margin = total / (counters + 1)
-    cut = max(support * total - margin / 2, 0)
+    cut = max(support * total - margin, 0)
     return merged.where(~F.col("is_total") & (F.col("weight") >= F.lit(cut))).select(
         F.col("item").alias(key), F.col("weight").alias("count_estimate")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,15 +125,17 @@ def _count_when(cond: F.Column) -> F.Column:
 
 
 def data_quality_from(raw: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Daily quality counts of the raw feed per UTC arrival date."""
-    listed = merchants.select(F.col("merchant_id").alias("_listed")).distinct()
-    first = Window.partitionBy("purchase_id").orderBy("received_at")
-    rows = (
-        raw.withColumn("_arrival", F.row_number().over(first))
-        .join(listed, F.col("merchant_id") == F.col("_listed"), "left")
-    )
+    """Daily quality counts of the raw feed per UTC arrival date.
+
+    Three aggregations, none of which moves whole rows: per-day counts of
+    missing and unreadable values; unknown merchants, counted per (day,
+    merchant) before the anti-join with the merchant list; and first
+    arrivals per day, from each purchase's earliest arrival, so that
+    re-deliveries are the day's rows minus its first arrivals.
+    """
+    day = F.to_date("received_at").alias("arrival_date")
     c = _count_when
-    return rows.groupBy(F.to_date("received_at").alias("arrival_date")).agg(
+    main = raw.groupBy(day).agg(
         F.count(F.lit(1)).alias("rows"),
         c(F.col("purchase_date").isNull()).alias("null_date"),
         c(parsing.timestamp_unreadable("purchase_date")).alias("bad_date"),
@@ -142,21 +144,48 @@ def data_quality_from(raw: DataFrame, merchants: DataFrame) -> DataFrame:
         c(parsing.whole_number_unreadable("installments")).alias("bad_installments"),
         c(F.col("category").isNull()).alias("null_category"),
         c(F.col("merchant_id").isNull()).alias("null_merchant"),
-        c(F.col("merchant_id").isNotNull() & F.col("_listed").isNull()).alias("unknown_merchant"),
         c(F.col("city_id").isNull() | (F.col("city_id") == -1)).alias("unknown_city"),
-        c(F.col("_arrival") > 1).alias("redelivered"),
+    )
+    listed = merchants.select("merchant_id").distinct()
+    per_merchant = (
+        raw.where(F.col("merchant_id").isNotNull())
+        .groupBy(day, "merchant_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    unknown = (
+        per_merchant.join(listed, "merchant_id", "left_anti")
+        .groupBy("arrival_date")
+        .agg(F.sum("_n").alias("unknown_merchant"))
+    )
+    firsts = (
+        raw.groupBy("purchase_id")
+        .agg(F.min("received_at").alias("_first"))
+        .groupBy(F.to_date("_first").alias("arrival_date"))
+        .agg(F.count(F.lit(1)).alias("_firsts"))
+    )
+    joined = main.join(unknown, "arrival_date", "left").join(firsts, "arrival_date", "left")
+    return joined.select(
+        "arrival_date", "rows", "null_date", "bad_date", "null_amount", "bad_amount", "bad_installments",
+        "null_category", "null_merchant",
+        F.coalesce("unknown_merchant", F.lit(0)).cast("bigint").alias("unknown_merchant"),
+        "unknown_city",
+        (F.col("rows") - F.coalesce("_firsts", F.lit(0))).alias("redelivered"),
     )
 
 
 def unmatched_merchants_from(normalized: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Merchant ids used by purchases but missing from the merchant list, with their trade."""
+    """Merchant ids used by purchases but missing from the merchant list, with their trade.
+
+    Purchases are summarised per merchant id first, so the anti-join meets
+    one row per id rather than every purchase.
+    """
     listed = merchants.select("merchant_id").distinct()
-    rows = normalized.where(F.col("merchant_id").isNotNull()).join(listed, "merchant_id", "left_anti")
-    return rows.groupBy("merchant_id").agg(
+    per_id = normalized.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.min("purchase_date").alias("first_purchase"),
         F.max("purchase_date").alias("last_purchase"),
     )
+    return per_id.join(listed, "merchant_id", "left_anti")
 
 
 def duplicate_merchant_ids_from(merchants: DataFrame) -> DataFrame:

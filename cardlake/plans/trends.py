@@ -90,14 +90,25 @@ def late_arrivals_from(normalized: DataFrame) -> DataFrame:
 
 
 def activity_span_from(normalized: DataFrame) -> DataFrame:
-    """Per merchant id: purchases, sales, first and last purchase and active months."""
+    """Per merchant id: purchases, sales, first and last purchase and active months.
+
+    Aggregated per (merchant, month) first and then per merchant, which
+    counts distinct months without duplicating rows for a distinct count.
+    """
     rows = normalized.where(F.col("merchant_id").isNotNull())
-    return rows.groupBy("merchant_id").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        money.exact_sum("purchase_amount").alias("total_amount"),
-        F.min("purchase_date").alias("first_purchase"),
-        F.max("purchase_date").alias("last_purchase"),
-        F.countDistinct(buckets.year_month("purchase_date")).alias("active_months"),
+    monthly = rows.groupBy("merchant_id", buckets.year_month("purchase_date").alias("_ym")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        money.exact_sum_decimal("purchase_amount").alias("_s"),
+        F.count("purchase_amount").alias("_k"),
+        F.min("purchase_date").alias("_first"),
+        F.max("purchase_date").alias("_last"),
+    )
+    return monthly.groupBy("merchant_id").agg(
+        F.sum("_n").alias("purchases"),
+        F.when(F.sum("_k") > 0, F.coalesce(F.sum("_s"), F.lit(0)).cast("double")).alias("total_amount"),
+        F.min("_first").alias("first_purchase"),
+        F.max("_last").alias("last_purchase"),
+        F.count("_ym").alias("active_months"),
     )
 
 
@@ -138,25 +149,44 @@ def weekday_hour_from(silver: DataFrame) -> DataFrame:
 
 
 def merchant_monthly_summary_from(normalized: DataFrame) -> DataFrame:
-    """Monthly statement per merchant id: purchases, sales, mean ticket and distinct cards."""
+    """Monthly statement per merchant id: purchases, sales, mean ticket and distinct cards.
+
+    Aggregated per card first, then per merchant and month, so distinct
+    cards come from a plain count instead of a distinct-count expansion.
+    """
     rows = normalized.where(F.col("merchant_id").isNotNull() & F.col("purchase_date").isNotNull())
-    return rows.groupBy("merchant_id", buckets.year_month("purchase_date").alias("year_month")).agg(
-        F.count(F.lit(1)).alias("purchases"),
-        money.exact_sum("purchase_amount").alias("sales"),
-        money.exact_mean("purchase_amount").alias("avg_amount"),
-        F.countDistinct("card_id").alias("cards"),
+    per_card = rows.groupBy("merchant_id", buckets.year_month("purchase_date").alias("year_month"), "card_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        money.exact_sum_decimal("purchase_amount").alias("_s"),
+        F.count("purchase_amount").alias("_k"),
+    )
+    totals = per_card.groupBy("merchant_id", "year_month").agg(
+        F.sum("_n").alias("purchases"),
+        F.sum("_s").alias("_s"),
+        F.sum("_k").alias("_k"),
+        F.count("card_id").alias("cards"),
+    )
+    sales = F.when(F.col("_k") > 0, F.coalesce(F.col("_s"), F.lit(0)).cast("double"))
+    return totals.select(
+        "merchant_id", "year_month", "purchases", sales.alias("sales"), (sales / F.col("_k")).alias("avg_amount"), "cards"
     )
 
 
 def repeat_customers_from(raw: DataFrame) -> DataFrame:
-    """Per merchant id: distinct cards and cards back for a second distinct purchase."""
+    """Per merchant id: distinct cards and cards back for a second distinct purchase.
+
+    A card is a repeat customer when its smallest and largest purchase ids
+    at the merchant differ, which one aggregation with partial results finds.
+    """
     rows = raw.where(F.col("merchant_id").isNotNull() & F.col("card_id").isNotNull())
-    purchases = rows.select("merchant_id", "card_id", "purchase_id").distinct()
-    per_card = purchases.groupBy("merchant_id", "card_id").agg(F.count(F.lit(1)).alias("_p"))
+    per_card = rows.groupBy("merchant_id", "card_id").agg(
+        (F.min("purchase_id") != F.max("purchase_id")).alias("_repeat")
+    )
+    repeat = F.count(F.when(F.col("_repeat"), 1))
     return per_card.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("cards"),
-        F.count(F.when(F.col("_p") >= 2, 1)).alias("repeat_cards"),
-        (F.count(F.when(F.col("_p") >= 2, 1)) / F.count(F.lit(1))).alias("repeat_share"),
+        repeat.alias("repeat_cards"),
+        (repeat / F.count(F.lit(1))).alias("repeat_share"),
     )
 
 

@@ -180,3 +180,30 @@ per_month AS (
   FROM series WHERE year_month IS NOT NULL AND sales_amount IS NOT NULL GROUP BY 1)
 SELECT month, years, avg_sales, CAST(row_number() OVER (ORDER BY avg_sales DESC, month ASC) AS INTEGER) AS rank
 FROM per_month"""
+
+_WINDOW_SEARCH = """
+candidates AS (
+  SELECT g.*, s.s AS start, l.l AS len,
+    (SELECT COALESCE(SUM(h.n), 0) FROM hourly h
+      WHERE h.g IS NOT DISTINCT FROM g.g AND ((h.hr - s.s + 24) % 24) < l.l) AS cnt
+  FROM totals g, range(24) s(s), range(1, 25) l(l)),
+best AS (
+  SELECT * FROM candidates WHERE cnt >= total * 0.8
+  QUALIFY row_number() OVER (PARTITION BY g ORDER BY len, cnt DESC, start) = 1)"""
+
+OPENING_HOURS_BY_CITY_SQL = _SILVER + """,
+hourly AS (
+  SELECT city_id AS g, CAST(substr(hour, 1, 2) AS INTEGER) AS hr, COUNT(*) AS n FROM silver
+  WHERE city_id IS NOT NULL AND hour IS NOT NULL GROUP BY ALL),
+totals AS (SELECT g, SUM(n) AS total FROM hourly GROUP BY g),""" + _WINDOW_SEARCH + """
+SELECT g AS city_id, CAST(start AS INTEGER) AS open_hour, CAST((start + len) % 24 AS INTEGER) AS close_hour,
+       cnt / total AS share
+FROM best"""
+
+OPENING_HOURS_WINDOW_SQL = _SILVER + """,
+hourly AS (
+  SELECT 0 AS g, CAST(substr(hour, 1, 2) AS INTEGER) AS hr, COUNT(*) AS n FROM silver
+  WHERE hour IS NOT NULL GROUP BY ALL),
+totals AS (SELECT g, SUM(n) AS total FROM hourly GROUP BY g),""" + _WINDOW_SEARCH + """
+SELECT CAST(start AS INTEGER) AS open_hour, CAST((start + len) % 24 AS INTEGER) AS close_hour, cnt / total AS share
+FROM best"""

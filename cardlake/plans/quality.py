@@ -295,3 +295,14 @@ SELECT CAST(received_at AS DATE) AS arrival_date, COUNT(*) AS rows,
   COUNT(*) FILTER (WHERE city_id IS NULL OR city_id = -1) AS unknown_city,
   COUNT(*) FILTER (WHERE arrival > 1) AS redelivered
 FROM flagged GROUP BY 1"""
+
+QUARANTINE_BAD_ROWS_SQL = "WITH " + layers.NORMALIZED_SQL_CTE + """
+SELECT purchase_id, received_at, date_text AS purchase_date, amount_text AS purchase_amount,
+       installments_text AS installments,
+       list_filter([CASE WHEN date_text IS NOT NULL AND purchase_date IS NULL THEN 'bad_date' END,
+                    CASE WHEN amount_text IS NOT NULL AND purchase_amount IS NULL THEN 'bad_amount' END,
+                    CASE WHEN installments_text IS NOT NULL AND installments_read IS NULL THEN 'bad_installments' END],
+                   lambda x: x IS NOT NULL) AS reasons
+FROM normalized
+WHERE (date_text IS NOT NULL AND purchase_date IS NULL) OR (amount_text IS NOT NULL AND purchase_amount IS NULL)
+   OR (installments_text IS NOT NULL AND installments_read IS NULL)"""

@@ -86,10 +86,6 @@ def dedupe_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_first_arrivals(spark, data_dir)
 
 
-def with_year_month(df: DataFrame, ts: str = "purchase_date") -> DataFrame:
-    return df.withColumn("year_month", buckets.year_month(F.col(ts)))
-
-
 # Reference SQL (DuckDB dialect) over tables registered under their own names.
 # It restates the cleaning rules independently of the DataFrame code so tests
 # can compare the two; every analysis's reference SQL starts from these.

@@ -8,7 +8,6 @@ not need and pushes its filters down to the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardlake.functions import buckets
 from cardlake.operators import cleaning

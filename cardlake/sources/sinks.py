@@ -27,3 +27,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def series_to_pandas(df: DataFrame, max_rows: int = 10_000):
+    """Hand a small aggregated series (a chart's data) to the driver as pandas.
+
+    The row count is checked first, so an unexpectedly large result fails
+    instead of filling the driver's memory.
+    """
+    bounded = df.limit(max_rows + 1).toPandas()
+    if len(bounded) > max_rows:
+        raise ValueError(f"result has more than {max_rows} rows; aggregate further before exporting")
+    return bounded

@@ -99,3 +99,14 @@ def test_merchants_inferred_types(spark, inputs):
     assert types["merchant_group_id"] == "int" and types["city_id"] == "int" and types["opened_on"] == "date"
     assert types["merchant_id"] == "string" and types["merchant_name"] == "string"
     assert df.count() == spark.read.parquet(tables.table_path(data_dir, "merchants")).count()
+
+
+def test_series_export_is_bounded(spark, inputs):
+    from cardlake.plans import gold
+    from cardlake.sources import sinks
+
+    _, _, data_dir = inputs
+    series = sinks.series_to_pandas(gold.monthly_sales_series(spark, data_dir))
+    assert list(series.columns) == ["year_month", "sales_amount"]
+    with pytest.raises(ValueError):
+        sinks.series_to_pandas(layers.load_silver(spark, data_dir), max_rows=10)

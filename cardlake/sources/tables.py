@@ -63,8 +63,8 @@ def read_merchants(spark: SparkSession, path: str, *, infer_types: bool = False)
         df = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
         df = spark.read.parquet(path)
-        text_cols = [F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields]
-        df = df.select(*text_cols)
+        if any(f.dataType.simpleString() != "string" for f in df.schema.fields):
+            df = df.select(*[F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields])
     return infer_column_types(df) if infer_types else df
 
 

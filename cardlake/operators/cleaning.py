@@ -31,7 +31,7 @@ def unique_merchants(merchants: DataFrame) -> DataFrame:
     return merchants.groupBy("merchant_id").agg(F.min("merchant_name").alias("merchant_name"))
 
 
-def attach_merchant_names(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+def attach_merchant_names(purchases: DataFrame, merchants: DataFrame, *, broadcast_names: bool = False) -> DataFrame:
     """Left-join purchases to the merchant list on the exact merchant id.
 
     A purchase matching k merchant rows yields k rows (the list is not
@@ -40,12 +40,15 @@ def attach_merchant_names(purchases: DataFrame, merchants: DataFrame) -> DataFra
     output is ``merchant_id``, the other purchase columns, then
     ``merchant_name``.
 
-    The join is left to the planner: the merchant list is broadcast when its
-    measured size is under the broadcast threshold and shuffled otherwise,
-    and adaptive execution splits the partition of a merchant that carries a
-    large share of all purchases.
+    ``broadcast_names`` ships the list to every task (callers set it after
+    checking the list's size).  Otherwise the planner decides: broadcast under
+    its measured threshold, else a shuffle join in which adaptive execution
+    splits the partition of a merchant that carries a large share of all
+    purchases.
     """
     names = merchants.select("merchant_id", F.col("merchant_name").alias("_listed_name"))
+    if broadcast_names:
+        names = F.broadcast(names)
     joined = purchases.join(names, on="merchant_id", how="left")
     return joined.withColumn(
         "merchant_name", F.coalesce(F.col("_listed_name"), F.col("merchant_id").cast("string"))

@@ -114,7 +114,7 @@ def opening_hours_by_city_from(silver: DataFrame, coverage: float = 0.8) -> Data
 
 def popular_merchant_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the ten most popular merchant names trade."""
-    return popular_merchant_cities_from(gold.city_category_shares(layers.load_silver(spark, data_dir)))
+    return popular_merchant_cities_from(gold.city_category_shares(layers.load_totals(spark, data_dir)))
 
 
 def city_category_association(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,79 +14,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions import buckets, money
+from cardlake.operators import measures
 from cardlake.operators.ranking import attach_parent_totals, top_k_per_group
 from cardlake.plans import layers
 
 
-def merchant_month_city_totals(df: DataFrame) -> DataFrame:
+def _source(rows: DataFrame | measures.Totals) -> measures.Totals:
+    return rows if isinstance(rows, measures.Totals) else measures.SilverTotals(rows)
+
+
+def merchant_month_city_totals(rows: DataFrame | measures.Totals) -> DataFrame:
     """Sales and purchase count per month, city and merchant name."""
-    return df.groupBy("year_month", "city_id", "merchant_name").agg(
-        money.exact_sum("purchase_amount").alias("purchase_total"),
-        F.count(F.lit(1)).alias("sales_count"),
+    cells = _source(rows).totals(["year_month", "city_id", "merchant_name"])
+    return cells.select(
+        "year_month", "city_id", "merchant_name",
+        measures.total().alias("purchase_total"), F.col(measures.N).alias("sales_count"),
     )
 
 
-def top_merchants_by_month_city(df: DataFrame, k: int = 5, *, rounded: bool = False) -> DataFrame:
-    """Top ``k`` merchant names by sales per month and city."""
+def top_merchants_by_month_city(rows: DataFrame | measures.Totals, k: int = 5, *, rounded: bool = False) -> DataFrame:
+    """Top ``k`` merchant names by sales per month and city.
+
+    ``rows`` is silver (or report) rows, or a ``measures.Totals`` source.
+    """
+    cells = _source(rows).totals(["year_month", "city_id", "merchant_name"])
+    order = [F.col("purchase_total").desc_nulls_last(), F.col("merchant_name").asc_nulls_last()]
     if not rounded:
-        totals = merchant_month_city_totals(df)
-        ranked = top_k_per_group(
-            totals,
-            ["year_month", "city_id"],
-            [F.col("purchase_total").desc_nulls_last(), F.col("merchant_name").asc_nulls_last()],
-            k,
+        totals = cells.select(
+            "year_month", "city_id", "merchant_name",
+            measures.total().alias("purchase_total"), F.col(measures.N).alias("sales_count"),
         )
+        ranked = top_k_per_group(totals, ["year_month", "city_id"], order, k)
         return ranked.select("year_month", "city_id", "merchant_name", "purchase_total", "sales_count", "rank")
-    totals = df.groupBy("year_month", "city_id", "merchant_name").agg(
-        money.round_cents_double(money.exact_sum_decimal("purchase_amount")).alias("purchase_total")
-    )
-    ranked = top_k_per_group(
-        totals,
-        ["year_month", "city_id"],
-        [F.col("purchase_total").desc_nulls_last(), F.col("merchant_name").asc_nulls_last()],
-        k,
+    totals = cells.select(
+        "year_month", "city_id", "merchant_name", measures.total_cents().cast("double").alias("purchase_total")
     )
+    ranked = top_k_per_group(totals, ["year_month", "city_id"], order, k)
     return ranked.select("merchant_name", "year_month", "city_id", "purchase_total", "rank")
 
 
-def avg_sale_by_merchant_state(df: DataFrame, *, rounded: bool = False) -> DataFrame:
+def avg_sale_by_merchant_state(rows: DataFrame | measures.Totals, *, rounded: bool = False) -> DataFrame:
     """Mean purchase amount per merchant name and state, largest first."""
-    mean = money.exact_mean("purchase_amount")
+    cells = _source(rows).totals(["merchant_name", "state_id"])
     if rounded:
-        out = df.groupBy("merchant_name", "state_id").agg(
-            money.round_cents_double(mean).alias("avg_purchase_amount")
-        )
+        out = cells.select("merchant_name", "state_id", money.round_cents_double(measures.mean()).alias("avg_purchase_amount"))
         return out.orderBy(F.col("avg_purchase_amount").desc_nulls_last())
-    out = df.groupBy("merchant_name", "state_id").agg(mean.alias("avg_amount"))
+    out = cells.select("merchant_name", "state_id", measures.mean().alias("avg_amount"))
     return out.orderBy(F.col("avg_amount").desc_nulls_last())
 
 
-def top_hours_by_category(df: DataFrame, k: int = 3, *, rounded: bool = False) -> DataFrame:
+def _with_hour(rows: DataFrame | measures.Totals) -> DataFrame | measures.Totals:
+    if isinstance(rows, DataFrame) and "hour" not in rows.columns:
+        return rows.withColumn("hour", buckets.hour_bucket("purchase_date"))
+    return rows
+
+
+def top_hours_by_category(rows: DataFrame | measures.Totals, k: int = 3, *, rounded: bool = False) -> DataFrame:
     """Top ``k`` hours of day by sales per category."""
-    if "hour" not in df.columns:
-        df = df.withColumn("hour", buckets.hour_bucket("purchase_date"))
-    if rounded:
-        total = money.round_cents(money.exact_sum_decimal("purchase_amount"))
-    else:
-        total = money.exact_sum("purchase_amount")
-    totals = df.groupBy("category", "hour").agg(total.alias("total_sales"))
+    cells = _source(_with_hour(rows)).totals(["category", "hour"])
+    total = measures.total_cents() if rounded else measures.total()
+    totals = cells.select("category", "hour", total.alias("total_sales"))
     ranked = top_k_per_group(
-        totals,
-        ["category"],
-        [F.col("total_sales").desc_nulls_last(), F.col("hour").asc_nulls_last()],
-        k,
+        totals, ["category"], [F.col("total_sales").desc_nulls_last(), F.col("hour").asc_nulls_last()], k
     )
     return ranked.select("category", "hour", "total_sales", "rank")
 
 
-def category_city_cells(df: DataFrame) -> DataFrame:
+def category_city_cells(rows: DataFrame | measures.Totals) -> DataFrame:
     """Purchase counts per city, category and merchant name."""
-    return df.groupBy("city_id", "category", "merchant_name").agg(F.count(F.lit(1)).alias("tx_count"))
+    cells = _source(rows).totals(["city_id", "category", "merchant_name"])
+    return cells.select("city_id", "category", "merchant_name", F.col(measures.N).alias("tx_count"))
 
 
-def city_category_shares(df: DataFrame, *, rounded: bool = False) -> DataFrame:
+def city_category_shares(rows: DataFrame | measures.Totals, *, rounded: bool = False) -> DataFrame:
     """Every merchant name's count per city and category beside the category's share of the city."""
-    cells = category_city_cells(df)
+    cells = category_city_cells(rows)
     with_totals = attach_parent_totals(
         cells,
         "tx_count",
@@ -111,21 +113,22 @@ def city_category_shares(df: DataFrame, *, rounded: bool = False) -> DataFrame:
     return out
 
 
-def sales_cube(df: DataFrame, *, rounded: bool = False) -> DataFrame:
+def sales_cube(rows: DataFrame | measures.Totals, *, rounded: bool = False) -> DataFrame:
     """Sales, count and mean installments per city, category, month and hour."""
-    if "hour" not in df.columns:
-        df = df.withColumn("hour", buckets.hour_bucket("purchase_date"))
+    cells = _source(_with_hour(rows)).totals(["city_id", "category", "year_month", "hour"])
     keys = ["city_id", "category", "year_month", "hour"]
     if rounded:
-        return df.groupBy(*keys).agg(
-            money.round_cents(money.exact_sum_decimal("purchase_amount")).alias("sales_amount"),
-            F.count(F.lit(1)).alias("sales_count"),
-            money.round_cents_double(F.avg("installments")).alias("avg_installments"),
+        return cells.select(
+            *keys,
+            measures.total_cents().alias("sales_amount"),
+            F.col(measures.N).alias("sales_count"),
+            money.round_cents_double(measures.mean_installments()).alias("avg_installments"),
         )
-    return df.groupBy(*keys).agg(
-        money.exact_sum("purchase_amount").alias("sales_amount"),
-        F.count(F.lit(1)).alias("sales_count"),
-        F.avg("installments").alias("avg_installments"),
+    return cells.select(
+        *keys,
+        measures.total().alias("sales_amount"),
+        F.col(measures.N).alias("sales_count"),
+        measures.mean_installments().alias("avg_installments"),
     )
 
 
@@ -163,67 +166,67 @@ def hourly_profile(cube: DataFrame) -> DataFrame:
 
 def top_merchants_month_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold q1: five highest-grossing merchant names per month and city."""
-    return top_merchants_by_month_city(layers.load_silver(spark, data_dir))
+    return top_merchants_by_month_city(layers.load_totals(spark, data_dir))
 
 
 def avg_sale_merchant_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold q2: mean purchase per merchant name and state, largest first."""
-    return avg_sale_by_merchant_state(layers.load_silver(spark, data_dir))
+    return avg_sale_by_merchant_state(layers.load_totals(spark, data_dir))
 
 
 def top_hours_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold q3: three best-selling hours of day per category."""
-    return top_hours_by_category(layers.load_silver(spark, data_dir))
+    return top_hours_by_category(layers.load_totals(spark, data_dir))
 
 
 def city_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold q4: purchase counts per city, category and merchant with category shares."""
-    return city_category_shares(layers.load_silver(spark, data_dir))
+    return city_category_shares(layers.load_totals(spark, data_dir))
 
 
 def sales_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold q5: the sales cube per city, category, month and hour."""
-    return sales_cube(layers.load_silver(spark, data_dir))
+    return sales_cube(layers.load_totals(spark, data_dir))
 
 
 def top_merchants_month_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report q1: top five merchant names ranked on totals rounded to cents."""
-    return top_merchants_by_month_city(layers.load_report_frame(spark, data_dir), rounded=True)
+    return top_merchants_by_month_city(layers.load_totals(spark, data_dir), rounded=True)
 
 
 def avg_sale_merchant_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report q2: mean sale per merchant name and state, rounded and sorted."""
-    return avg_sale_by_merchant_state(layers.load_report_frame(spark, data_dir), rounded=True)
+    return avg_sale_by_merchant_state(layers.load_totals(spark, data_dir), rounded=True)
 
 
 def top_hours_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report q3: top three hours per category with two-place decimal totals."""
-    return top_hours_by_category(layers.load_report_frame(spark, data_dir), rounded=True)
+    return top_hours_by_category(layers.load_totals(spark, data_dir), rounded=True)
 
 
 def city_category_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report q4: q4 ordered for reading, most purchases first."""
-    return city_category_shares(layers.load_report_frame(spark, data_dir), rounded=True)
+    return city_category_shares(layers.load_totals(spark, data_dir), rounded=True)
 
 
 def sales_cube_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report q5: the cube with two-place decimal sales and rounded mean installments."""
-    return sales_cube(layers.load_report_frame(spark, data_dir), rounded=True)
+    return sales_cube(layers.load_totals(spark, data_dir), rounded=True)
 
 
 def top_cities_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five cities with the highest rounded sales, where a new merchant should focus."""
-    return top_cities(sales_cube(layers.load_report_frame(spark, data_dir), rounded=True))
+    return top_cities(sales_cube(layers.load_totals(spark, data_dir), rounded=True))
 
 
 def monthly_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded sales per month in month order."""
-    return monthly_series(sales_cube(layers.load_report_frame(spark, data_dir), rounded=True))
+    return monthly_series(sales_cube(layers.load_totals(spark, data_dir), rounded=True))
 
 
 def hourly_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and rounded sales per hour of day in hour order."""
-    return hourly_profile(sales_cube(layers.load_report_frame(spark, data_dir), rounded=True))
+    return hourly_profile(sales_cube(layers.load_totals(spark, data_dir), rounded=True))
 
 
 # Reference SQL (DuckDB dialect) for the analyses above -----------------------

@@ -10,15 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.functions import buckets
-from cardlake.operators import cleaning
+from cardlake.operators import cleaning, measures
 from cardlake.session import use_utc
 from cardlake.sources import tables
 
 
-def bronze(purchases: DataFrame, merchants: DataFrame, *, dedupe_merchants: bool = False) -> DataFrame:
+# Largest merchant list (rows) shipped whole to every task; above it, jobs
+# that only need totals per name aggregate purchases before naming them.
+DEFAULT_BROADCAST_MERCHANT_ROWS = 200_000
+
+
+def bronze(
+    purchases: DataFrame, merchants: DataFrame, *, dedupe_merchants: bool = False, broadcast_names: bool = False
+) -> DataFrame:
     """Normalized purchases with merchant names attached; no purchase dropped."""
     listed = cleaning.unique_merchants(merchants) if dedupe_merchants else merchants
-    return cleaning.attach_merchant_names(cleaning.normalize_purchases(purchases), listed)
+    return cleaning.attach_merchant_names(cleaning.normalize_purchases(purchases), listed, broadcast_names=broadcast_names)
 
 
 def silver(bronze_df: DataFrame) -> DataFrame:
@@ -37,15 +44,44 @@ def report_frame(bronze_df: DataFrame) -> DataFrame:
     return bronze_df.withColumn("year_month", buckets.year_month("purchase_date"))
 
 
+def broadcast_bound(spark: SparkSession) -> int:
+    """Merchant-list rows allowed for a broadcast (``spark.cardlake.broadcastMerchantRows``)."""
+    return int(spark.conf.get("spark.cardlake.broadcastMerchantRows", str(DEFAULT_BROADCAST_MERCHANT_ROWS)))
+
+
+def merchant_list_fits(spark: SparkSession, merchants: DataFrame) -> bool:
+    """Whether the merchant list is small enough to broadcast, checked by counting it."""
+    bound = broadcast_bound(spark)
+    return merchants.limit(bound + 1).count() <= bound
+
+
 def load_bronze(spark: SparkSession, data_dir: str, *, dedupe_merchants: bool = False) -> DataFrame:
     use_utc(spark)
+    merchants = tables.read_merchants(spark, tables.table_path(data_dir, tables.MERCHANTS))
     return bronze(
         tables.read_purchases(spark, data_dir),
-        tables.read_merchants(spark, tables.table_path(data_dir, tables.MERCHANTS)),
+        merchants,
         dedupe_merchants=dedupe_merchants,
+        broadcast_names=merchant_list_fits(spark, merchants),
     )
 
 
+def load_totals(spark: SparkSession, data_dir: str) -> measures.Totals:
+    """Per-group sales measures over silver, computed the cheaper way for the merchant list's size.
+
+    A list within the broadcast bound is joined to every purchase in the
+    tasks that read them; a larger one is joined to purchases already
+    aggregated per group and merchant id (see ``measures.NamedTotals``).
+    """
+    use_utc(spark)
+    merchants = tables.read_merchants(spark, tables.table_path(data_dir, tables.MERCHANTS))
+    purchases = tables.read_purchases(spark, data_dir)
+    if merchant_list_fits(spark, merchants):
+        return measures.SilverTotals(silver(bronze(purchases, merchants, broadcast_names=True)))
+    unnamed = silver(cleaning.normalize_purchases(purchases))
+    return measures.NamedTotals(unnamed, merchants)
+
+
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows computed from the raw tables in ``data_dir``."""
     return silver(load_bronze(spark, data_dir))

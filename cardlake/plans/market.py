@@ -197,7 +197,7 @@ def pareto_merchants_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_concentration_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concentration of each city and category market among merchants."""
-    return market_concentration_from(gold.city_category_shares(layers.load_silver(spark, data_dir)))
+    return market_concentration_from(gold.city_category_shares(layers.load_totals(spark, data_dir)))
 
 
 def city_share_of_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import buckets, money
 from cardlake.functions.parsing import UNKNOWN_CATEGORY
+from cardlake.operators import measures
 from cardlake.operators.quantiles import exact_quantiles
 from cardlake.operators.ranking import top_k_per_group
 from cardlake.plans import gold, layers
@@ -64,14 +65,17 @@ def median_amount_by_city_from(silver: DataFrame) -> DataFrame:
     return q.select("city_id", "n", "p25", "median", "p75")
 
 
-def pareto_merchants_from(silver: DataFrame, share: float = 0.8) -> DataFrame:
+def pareto_merchants_from(rows: DataFrame | measures.Totals, share: float = 0.8) -> DataFrame:
     """Per city, the leading merchants that together make ``share`` of its sales.
 
     Totals stay decimal through the running sum so the cut-off does not
     depend on summation order.
     """
-    rows = silver.where(F.col("city_id").isNotNull() & F.col("purchase_amount").isNotNull())
-    totals = rows.groupBy("city_id", "merchant_name").agg(money.exact_sum_decimal("purchase_amount").alias("_t"))
+    source = rows if isinstance(rows, measures.Totals) else measures.SilverTotals(rows)
+    cells = source.totals(["city_id", "merchant_name"])
+    totals = cells.where(F.col("city_id").isNotNull() & (F.col(measures.KNOWN) > 0)).select(
+        "city_id", "merchant_name", F.coalesce(F.col(measures.SUM), F.lit(0).cast("decimal(38,6)")).alias("_t")
+    )
     order = [F.col("_t").desc(), F.col("merchant_name").asc_nulls_last()]
     running = Window.partitionBy("city_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("city_id")
@@ -130,10 +134,9 @@ def city_share_of_state_from(silver: DataFrame) -> DataFrame:
     )
 
 
-def merchant_rank_movement_from(silver: DataFrame, k: int = 5) -> DataFrame:
+def merchant_rank_movement_from(rows: DataFrame | measures.Totals, k: int = 5) -> DataFrame:
     """Top-``k`` merchants per month and city with their rank change since the previous month."""
-    dated = silver.where(F.col("year_month").isNotNull())
-    totals = gold.merchant_month_city_totals(dated)
+    totals = gold.merchant_month_city_totals(rows).where(F.col("year_month").isNotNull())
     ranked = top_k_per_group(
         totals,
         ["year_month", "city_id"],
@@ -192,7 +195,7 @@ def median_amount_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pareto_merchants_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the leading merchants making 80% of its sales."""
-    return pareto_merchants_from(layers.load_silver(spark, data_dir))
+    return pareto_merchants_from(layers.load_totals(spark, data_dir))
 
 
 def market_concentration_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +210,7 @@ def city_share_of_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top merchants per month and city with their rank movement."""
-    return merchant_rank_movement_from(layers.load_silver(spark, data_dir))
+    return merchant_rank_movement_from(layers.load_totals(spark, data_dir))
 
 
 # Reference SQL (DuckDB dialect) ---------------------------------------------

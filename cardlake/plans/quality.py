@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.functions import parsing
+from cardlake.operators import measures
 from cardlake.plans import layers
 from cardlake.session import run_dir, use_utc
 from cardlake.sources import sinks, tables
@@ -197,7 +198,7 @@ def duplicate_merchant_ids_from(merchants: DataFrame) -> DataFrame:
     return per_id.where(F.col("rows") > 1).select("merchant_id", "rows", "names", F.size("names").alias("name_count"))
 
 
-def shared_merchant_names_from(merchants: DataFrame, silver: DataFrame) -> DataFrame:
+def shared_merchant_names_from(merchants: DataFrame, silver: DataFrame | measures.Totals) -> DataFrame:
     """Names the merchant list gives to several ids, with the silver rows they merge."""
     shared = (
         merchants.where(F.col("merchant_name").isNotNull())
@@ -205,7 +206,8 @@ def shared_merchant_names_from(merchants: DataFrame, silver: DataFrame) -> DataF
         .agg(F.countDistinct("merchant_id").alias("id_count"))
         .where(F.col("id_count") > 1)
     )
-    used = silver.groupBy("merchant_name").agg(F.count(F.lit(1)).alias("silver_rows"))
+    source = silver if isinstance(silver, measures.Totals) else measures.SilverTotals(silver)
+    used = source.totals(["merchant_name"]).select("merchant_name", F.col(measures.N).alias("silver_rows"))
     return shared.join(used, "merchant_name", "left").select(
         "merchant_name", "id_count", F.coalesce("silver_rows", F.lit(0)).alias("silver_rows")
     )
@@ -256,7 +258,7 @@ def duplicate_merchant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant names carried by several ids."""
-    return shared_merchant_names_from(_merchants(spark, data_dir), layers.load_silver(spark, data_dir))
+    return shared_merchant_names_from(_merchants(spark, data_dir), layers.load_totals(spark, data_dir))
 
 
 

@@ -3,7 +3,7 @@ purchase or joined to pre-aggregated cells."""
 
 import pytest
 
-from cardlake.plans import advice, gold, market
+from cardlake.plans import advice, gold, market, quality
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = {
@@ -18,6 +18,9 @@ CASES = {
     "sales_cube_report": (gold.sales_cube_report, gold.SALES_CUBE_REPORT_SQL),
     "popular_merchant_cities": (advice.popular_merchant_cities, advice.POPULAR_MERCHANT_CITIES_SQL),
     "market_concentration_city_category": (market.market_concentration_city_category, market.MARKET_CONCENTRATION_CITY_CATEGORY_SQL),
+    "pareto_merchants_by_city": (market.pareto_merchants_by_city, market.PARETO_MERCHANTS_BY_CITY_SQL),
+    "merchant_rank_movement": (market.merchant_rank_movement, market.MERCHANT_RANK_MOVEMENT_SQL),
+    "shared_merchant_names": (quality.shared_merchant_names, quality.SHARED_MERCHANT_NAMES_SQL),
 }
 
 

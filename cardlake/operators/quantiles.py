@@ -2,18 +2,28 @@
 
 Values are first counted per (group, value), which shrinks repeated
 amounts, then a running count per group in value order locates the ranks
-each quantile needs.  The sort per group spills to disk like any other,
-so a group holding a third of all rows is slow but never runs out of
-memory, as a collected list would.
+each quantile needs.  The running count is a distributed prefix sum (see
+``running.running_sum``), so a group holding a third of all rows is spread
+over many tasks instead of being sorted in one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.operators.running import running_sum
+
+
+def _null_safe_keys(df: DataFrame, group_cols: Sequence[str]) -> Column:
+    cond = None
+    for g in group_cols:
+        c = df[g].eqNullSafe(F.col(f"_s_{g}"))
+        cond = c if cond is None else cond & c
+    return cond
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -30,9 +40,13 @@ def exact_quantiles(
     """
     values = df.where(F.col(value_col).isNotNull())
     counted = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group_cols)
-    ranked = counted.withColumns({"_cum": F.sum("_c").over(running), "_n": F.sum("_c").over(whole)})
+    sizes = counted.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
+    cumulative = running_sum(counted, group_cols, [F.col(value_col)], "_c", "_cum")
+    ranked = cumulative.join(
+        sizes.select(*[F.col(g).alias(f"_s_{g}") for g in group_cols], "_n"),
+        _null_safe_keys(cumulative, group_cols),
+        "inner",
+    ).drop(*[f"_s_{g}" for g in group_cols])
     aggs = [F.first("_n").alias(count_col)]
     for name, p in probs.items():
         pos = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1)

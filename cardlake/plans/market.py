@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions import buckets, money
@@ -10,6 +10,7 @@ from cardlake.functions.parsing import UNKNOWN_CATEGORY
 from cardlake.operators import measures
 from cardlake.operators.quantiles import exact_quantiles
 from cardlake.operators.ranking import top_k_per_group
+from cardlake.operators.running import running_sums
 from cardlake.plans import gold, layers
 
 
@@ -77,15 +78,9 @@ def pareto_merchants_from(rows: DataFrame | measures.Totals, share: float = 0.8)
         "city_id", "merchant_name", F.coalesce(F.col(measures.SUM), F.lit(0).cast("decimal(38,6)")).alias("_t")
     )
     order = [F.col("_t").desc(), F.col("merchant_name").asc_nulls_last()]
-    running = Window.partitionBy("city_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("city_id")
-    ranked = totals.withColumns(
-        {
-            "position": F.row_number().over(Window.partitionBy("city_id").orderBy(*order)),
-            "_cum": F.sum("_t").over(running),
-            "_city": F.sum("_t").over(whole),
-        }
-    )
+    ranked = running_sums(totals.withColumn("_one", F.lit(1)), ["city_id"], order, {"_cum": "_t", "position": "_one"})
+    city_totals = totals.groupBy("city_id").agg(F.sum("_t").alias("_city"))
+    ranked = ranked.join(city_totals, "city_id").withColumn("position", F.col("position").cast("int"))
     cut = F.lit(share).cast("decimal(10,6)")
     kept = ranked.where((F.col("_city") > 0) & ((F.col("_cum") - F.col("_t")) < F.col("_city") * cut))
     return kept.select(

@@ -190,6 +190,25 @@ def repeat_customers_from(raw: DataFrame) -> DataFrame:
     )
 
 
+def decline_rate_from(normalized: DataFrame) -> DataFrame:
+    """Per city and purchase month: authorised and declined purchases and the decline rate.
+
+    A flag of exactly ``Y`` is authorised and ``N`` declined; other or
+    missing flags count as purchases but in neither, and the rate is over
+    flagged purchases only (NULL when none is flagged).
+    """
+    dated = normalized.where(F.col("purchase_date").isNotNull())
+    flag = F.col("authorized_flag")
+    authorised = F.count(F.when(flag == "Y", 1))
+    declined = F.count(F.when(flag == "N", 1))
+    return dated.groupBy("city_id", buckets.year_month("purchase_date").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("purchases"),
+        authorised.alias("authorized"),
+        declined.alias("declined"),
+        F.when(authorised + declined > 0, declined / (authorised + declined)).alias("decline_rate"),
+    )
+
+
 # Jobs --------------------------------------------------------------------
 
 def cumulative_city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,6 +261,11 @@ def merchant_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchant_monthly_summary_from(layers.load_normalized(spark, data_dir))
 
 
+def decline_rate_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of purchases declined per city and month, for spotting payment problems by market."""
+    return decline_rate_from(layers.load_normalized(spark, data_dir))
+
+
 def merchant_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many paying cards come back to each merchant."""
     use_utc(spark)
@@ -331,3 +355,12 @@ series AS (
 SELECT a.year_month, a.sales_amount, b.sales_amount AS prior_sales,
        CASE WHEN b.sales_amount <> 0 THEN CAST(a.sales_amount AS DOUBLE) / CAST(b.sales_amount AS DOUBLE) - 1 END AS growth
 FROM series a LEFT JOIN series b ON a.m = b.m + 12"""
+
+DECLINE_RATE_BY_CITY_MONTH_SQL = _NORMALIZED + """
+SELECT city_id, strftime(purchase_date, '%Y-%m') AS year_month, COUNT(*) AS purchases,
+       COUNT(*) FILTER (WHERE authorized_flag = 'Y') AS authorized,
+       COUNT(*) FILTER (WHERE authorized_flag = 'N') AS declined,
+       CASE WHEN COUNT(*) FILTER (WHERE authorized_flag IN ('Y', 'N')) > 0
+            THEN COUNT(*) FILTER (WHERE authorized_flag = 'N') / COUNT(*) FILTER (WHERE authorized_flag IN ('Y', 'N')) END
+         AS decline_rate
+FROM normalized WHERE purchase_date IS NOT NULL GROUP BY 1, 2"""

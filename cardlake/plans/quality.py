@@ -81,7 +81,8 @@ def quarantine(
     bad, good = split_bad_rows(tables.spread(spark.read.parquet(purchases_path)))
     sinks.overwrite_parquet(bad, quarantine_path)
     merchants = tables.read_merchants(spark, merchants_path)
-    sinks.overwrite_parquet(layers.bronze(good, merchants), bronze_path)
+    fits = layers.merchant_list_fits(spark, merchants)
+    sinks.overwrite_parquet(layers.bronze(good, merchants, broadcast_names=fits), bronze_path)
     return reason_counts(spark.read.parquet(quarantine_path))
 
 

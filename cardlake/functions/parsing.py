@@ -69,9 +69,9 @@ def parse_installments(c: Column | str) -> Column:
     return F.coalesce(parse_whole_number(c), F.lit(0))
 
 
-def default_category(c: Column | str) -> Column:
-    """A missing category becomes ``Unknown category``; any other text stays as sent."""
-    return F.coalesce(_col(c), F.lit(UNKNOWN_CATEGORY))
+def default_category(c: Column | str, unknown: str = UNKNOWN_CATEGORY) -> Column:
+    """A missing category becomes ``unknown`` (``Unknown category``); any other text stays as sent."""
+    return F.coalesce(_col(c), F.lit(unknown))
 
 
 def timestamp_unreadable(c: Column | str) -> Column:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from cardlake.functions import parsing
 
 
-def normalize_purchases(raw: DataFrame) -> DataFrame:
+def normalize_purchases(raw: DataFrame, unknown_category: str = parsing.UNKNOWN_CATEGORY) -> DataFrame:
     """Type and default the raw text columns; no row is dropped.
 
     ``purchase_date`` becomes a UTC timestamp, ``purchase_amount`` a finite
     double, ``installments`` an int (0 when missing or unreadable) and a
-    missing ``category`` becomes ``Unknown category``.  Other columns pass
+    missing ``category`` becomes ``unknown_category``.  Other columns pass
     through unchanged and keep their position.
     """
     return raw.withColumns(
@@ -21,7 +21,7 @@ def normalize_purchases(raw: DataFrame) -> DataFrame:
             "purchase_date": parsing.parse_timestamp("purchase_date"),
             "purchase_amount": parsing.parse_number("purchase_amount"),
             "installments": parsing.parse_installments("installments"),
-            "category": parsing.default_category("category"),
+            "category": parsing.default_category("category", unknown_category),
         }
     )
 

@@ -3,7 +3,7 @@ purchase or joined to pre-aggregated cells."""
 
 import pytest
 
-from cardlake.plans import advice, gold, market, quality
+from cardlake.plans import advice, gold, layers, market, quality
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = {
@@ -51,3 +51,16 @@ def test_cells_first_plan_joins_cells(spark, data_root, cells_first):
     # purchases are aggregated (partial and final) before the join with the merchant list
     join_at = plan.index("Join")
     assert plan.count("HashAggregate", join_at) >= 2
+
+
+@pytest.mark.parametrize("bound", ["0", "50"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_split_hot_bronze_matches_reference(spark, data_root, scale, bound):
+    # 50 rows: the merchant list (over 100 rows) is too big, its hot ids' rows are not
+    spark.conf.set("spark.cardlake.broadcastMerchantRows", bound)
+    try:
+        data_dir = f"{data_root}/{scale}"
+        bronze = layers.load_bronze(spark, data_dir)
+        assert_same_rows(bronze.collect(), duckdb_result(data_dir, layers.INGEST_BRONZE_SQL))
+    finally:
+        spark.conf.unset("spark.cardlake.broadcastMerchantRows")

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -30,36 +31,54 @@ TIERS = (256, 512, 1024, CONTEXT)
 END = 1
 PIECES_PER_GROUP = 4_000
 STEP_SEQUENCES = 32
-_KNOWN_WORDS = 300_000
+# Lower-case words, and other forms of them, whose ids a worker remembers; about 200 bytes each.
+_KNOWN_WORDS, _KNOWN_FORMS = 1_200_000, 300_000
+# Python splits at these, the tokenizer does not.
+_CONTROLS = "\x1c\x1d\x1e\x1f"
 _BLANKS = re.compile(r"[ \n\t]+")
+# Western letters and what may follow them: the tokenizer lower-cases both and codes them one after the other.
+_SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!\"#$%&()*+,./:;<=>?@\[\\\]^_`{|}~-]*)")
 
 
-class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never joins anything across white space.
+class WordTokenizer(dict):
+    """Ids of whole texts, as bytes of 32-bit numbers, from a tokenizer that joins nothing across white space.
 
-    Each word is tokenized once and its ids are kept, as bytes of 32-bit
-    numbers, until ``_KNOWN_WORDS`` of them have been met.
+    The ids of words are remembered as they are met.  Words that differ in
+    case or in trailing signs share the work.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.forms = 0
+        # Byte-level models name the bytes without a printable character by those from 256 on.
+        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.names = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
+
+    def __missing__(self, word: str) -> bytes:
+        simple = _SIMPLE.fullmatch(word)
+        if simple and not simple[2] and word.islower():
+            named = word if word.isascii() else word.encode().decode("latin-1").translate(self.names)
+            ids = array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
+            if len(self) - self.forms < _KNOWN_WORDS:
+                self[word] = ids
+            return ids
+        if simple:
+            ids = self[simple[1].lower()] + (self[simple[2]] if simple[2] else b"")
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if self.forms < _KNOWN_FORMS:
+            self.forms += 1
+            self[word] = ids
+        return ids
 
     def ids(self, text: str | None) -> bytes:
-        words = _BLANKS.split(text or "")
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) + len(new) > _KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for start in range(0, len(new), 10_000):
-                some = new[start : start + 10_000]
-                for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                    self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        text = text or ""
+        words = _BLANKS.split(text) if any(c in text for c in _CONTROLS) else text.split()
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(2)

@@ -29,4 +29,4 @@ def keyed_vectors(embeddings: DataFrame, id_col: str, vector_col: str, *others:
 
 def matrix(vectors: pd.Series) -> np.ndarray:
     """The vectors as rows of a double matrix."""
-    return np.array([np.asarray(v, dtype=np.float64) for v in vectors]).reshape(len(vectors), -1)
+    return np.array([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.empty((0, 1))

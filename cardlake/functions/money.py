@@ -3,9 +3,9 @@
 A double sum depends on the order rows meet in, which differs with the
 partitioning, so the same data could give different totals on different
 clusters.  Amounts are summed as decimals instead (exact and associative)
-and converted back to double at the end.  Amounts too large for the
-decimal type, which real feeds do not carry, fall back to a double sum so
-that no value is lost.
+and converted back to double at the end.  What the decimal type cannot hold,
+amounts from 1e21 on and digits after the sixth place, is summed as doubles
+beside them, so that no value is lost.
 """
 
 from __future__ import annotations
@@ -23,20 +23,32 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_sum_decimal(c: Column | str) -> Column:
-    """Exact sum as decimal(38,6) of values that fit; NULL when no value is non-NULL."""
+    """Exact sum as decimal(38,6) of what fits; ``rest_sum`` has the remainder."""
     x = _col(c)
     return F.sum(F.when(F.abs(x) < _DECIMAL_LIMIT, x.cast(SUM_TYPE)))
 
 
+def rest_sum(c: Column | str) -> Column:
+    """Double sum of what ``exact_sum_decimal`` leaves out: 0 for amounts up to 1e21 with at most six places."""
+    x = _col(c)
+    held = F.when(F.abs(x) < _DECIMAL_LIMIT, x.cast(SUM_TYPE)).cast("double")
+    return F.sum(x - F.coalesce(held, F.lit(0.0)))
+
+
+def both_sums(c: Column | str, name: str) -> list[Column]:
+    """Both parts of a sum as columns ``name`` and ``name_rest``, which add up across partial groups."""
+    return [exact_sum_decimal(c).alias(name), rest_sum(c).alias(f"{name}_rest")]
+
+
+def joined(exact: Column, rest: Column) -> Column:
+    """The two parts of a sum as one double; a missing part counts 0."""
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
+
+
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: sum of non-NULL values as a double, NULL when there are none."""
     x = _col(c)
-    dec = exact_sum_decimal(x)
-    big = F.sum(F.when(F.abs(x) >= _DECIMAL_LIMIT, x))
-    return F.when(
-        F.count(x) > 0,
-        F.coalesce(dec.cast("double"), F.lit(0.0)) + F.coalesce(big, F.lit(0.0)),
-    )
+    return F.when(F.count(x) > 0, joined(exact_sum_decimal(x), rest_sum(x)))
 
 
 def exact_mean(c: Column | str) -> Column:
@@ -46,10 +58,10 @@ def exact_mean(c: Column | str) -> Column:
 
 
 def round_cents(c: Column | str) -> Column:
-    """Round half away from zero to two places, computed in decimal, as decimal(20,2)."""
-    return F.round(_col(c).cast("decimal(38,10)"), 2).cast("decimal(20,2)")
+    """Round half away from zero to two places, computed in decimal, as decimal(20,2); NULL beyond it."""
+    return F.round(_col(c).try_cast("decimal(38,10)"), 2).try_cast("decimal(20,2)")
 
 
 def round_cents_double(c: Column | str) -> Column:
-    """``round_cents`` as a double."""
-    return round_cents(c).cast("double")
+    """``round_cents`` as a double, for values of any size."""
+    return F.coalesce(round_cents(c).cast("double"), F.round(_col(c).cast("double"), 2))

@@ -26,16 +26,15 @@ from cardlake.functions import money
 
 # Partial measure columns.
 N, SUM, BIG, KNOWN, INST = "_n", "_sum", "_big", "_known", "_inst"
-_LIMIT = 1e21
 
 
 def partial_measures() -> list[Column]:
-    """Measures over purchase rows: count, exact decimal sum, oversize double sum, known amounts, installments."""
+    """Measures over purchase rows: count, exact decimal sum, double sum of the rest, known amounts, installments."""
     x = F.col("purchase_amount")
     return [
         F.count(F.lit(1)).alias(N),
-        F.sum(F.when(F.abs(x) < _LIMIT, x.cast(money.SUM_TYPE))).alias(SUM),
-        F.sum(F.when(F.abs(x) >= _LIMIT, x)).alias(BIG),
+        money.exact_sum_decimal(x).alias(SUM),
+        money.rest_sum(x).alias(BIG),
         F.count(x).alias(KNOWN),
         F.sum("installments").alias(INST),
     ]
@@ -48,14 +47,17 @@ def merged_measures() -> list[Column]:
 
 def total() -> Column:
     """Sum of known amounts as a double, NULL when there is none."""
-    return F.when(
-        F.col(KNOWN) > 0, F.coalesce(F.col(SUM).cast("double"), F.lit(0.0)) + F.coalesce(F.col(BIG), F.lit(0.0))
-    )
+    return F.when(F.col(KNOWN) > 0, money.joined(F.col(SUM), F.col(BIG)))
 
 
 def total_cents() -> Column:
-    """The exact sum rounded half away from zero to cents, decimal(20,2)."""
-    return money.round_cents(F.col(SUM))
+    """The exact sum rounded half away from zero to cents, decimal(20,2); NULL beyond it."""
+    return F.when(F.coalesce(F.col(BIG), F.lit(0.0)) == 0, money.round_cents(F.col(SUM))).otherwise(money.round_cents(total()))
+
+
+def total_cents_double() -> Column:
+    """``total_cents`` as a double, for totals of any size."""
+    return F.coalesce(total_cents().cast("double"), F.round(total(), 2))
 
 
 def mean() -> Column:

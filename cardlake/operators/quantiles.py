@@ -40,8 +40,8 @@ def exact_quantiles(
     """
     values = df.where(F.col(value_col).isNotNull())
     counted = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    sizes = counted.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
     cumulative = running_sum(counted, group_cols, [F.col(value_col)], "_c", "_cum")
+    sizes = cumulative.groupBy(*group_cols).agg(F.max("_cum").alias("_n"))  # from rows already saved
     ranked = cumulative.join(
         sizes.select(*[F.col(g).alias(f"_s_{g}") for g in group_cols], "_n"),
         _null_safe_keys(cumulative, group_cols),

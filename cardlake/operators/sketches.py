@@ -1,62 +1,24 @@
-"""One-pass summaries for full-scale data: heavy hitters and stratified samples."""
+"""Summaries for full-scale data: heavy hitters and stratified samples."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _partition_summaries(key: str, counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            values = batch[key]
-            rows += len(values)
-            part = values.dropna().value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or counts.empty:
-            yield pd.DataFrame({"item": pd.Series([], dtype=object), "weight": pd.Series([], dtype="int64"), "is_total": pd.Series([], dtype=bool)})
-            if rows:
-                yield pd.DataFrame({"item": [None], "weight": [rows], "is_total": [True]})
-            return
-        counts = counts.sort_values(ascending=False)
-        # Misra-Gries summary of this partition: keep the top counters, less the
-        # first count that did not fit, so every kept estimate is a lower bound
-        # short by at most rows / (counters + 1).
-        floor = int(counts.iloc[counters]) if len(counts) > counters else 0
-        kept = counts.iloc[:counters] - floor
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"item": kept.index.astype(object), "weight": kept.astype("int64").values, "is_total": False})
-        yield pd.DataFrame({"item": [None], "weight": [rows], "is_total": [True]})
-
-    return summarize
+from cardlake.session import shared_dir
 
 
-def heavy_hitters(df: DataFrame, key: str, support: float, counters: int = 10_000) -> DataFrame:
-    """Values of ``key`` holding at least ``support`` of all non-NULL rows, with estimated counts.
+def heavy_hitters(df: DataFrame, key: str, support: float) -> DataFrame:
+    """Values of ``key`` holding at least ``support`` of all non-NULL rows, with their counts.
 
-    Each task summarises its rows into at most ``counters`` weighted values
-    (a Misra-Gries summary); the summaries are merged by value.  Estimates
-    undercount by at most N / (counters + 1); every value whose estimate
-    reaches ``support`` * N minus that margin is reported, so every value at
-    or above ``support`` is found and none below ``support`` * N minus the
-    margin is.  Only the summaries cross the network, never the rows.
+    Rows are counted before they are shuffled.  The counts are saved to the
+    shared folder once, so the total costs no second scan.
     """
-    rows = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias(key))
-    summaries = rows.mapInPandas(
-        _partition_summaries(key, counters), "item string, weight bigint, is_total boolean"
-    )
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("weight").alias("weight"))
-    total = merged.where("is_total").agg(F.sum("weight")).first()[0] or 0
-    margin = total / (counters + 1)
-    cut = max(support * total - margin, 0)
-    return merged.where(~F.col("is_total") & (F.col("weight") >= F.lit(cut))).select(
-        F.col("item").alias(key), F.col("weight").alias("count_estimate")
-    )
+    shared_dir(df.sparkSession)
+    value = F.col(key).cast("string").alias(key)
+    counts = df.where(F.col(key).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("count_estimate")).checkpoint()
+    total = counts.agg(F.sum("count_estimate")).first()[0] or 0
+    return counts.where(F.col("count_estimate") >= F.lit(support * total))
 
 
 def _uniform(cols: list[str], seed: int) -> F.Column:

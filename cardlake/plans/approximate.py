@@ -12,12 +12,15 @@ from cardlake.session import use_utc
 from cardlake.sources import tables
 
 
-def distinct_cards_estimate_from(normalized: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Purchases and a HyperLogLog estimate of distinct cards per merchant id and month."""
+def distinct_cards_estimate_from(normalized: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Purchases and a HyperLogLog estimate of distinct cards per merchant id and month.
+
+    Sketches start small, so months with a few cards stay cheap to shuffle.
+    """
     rows = normalized.where(F.col("merchant_id").isNotNull() & F.col("purchase_date").isNotNull())
     return rows.groupBy("merchant_id", buckets.year_month("purchase_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.approx_count_distinct("card_id", rsd).alias("cards_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("card_id", F.lit(lg_registers))).alias("cards_estimate"),
     )
 
 
@@ -44,7 +47,7 @@ def approx_amount_quantiles_category(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_heavy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchant ids taking at least 1% of purchase rows, found in one pass."""
+    """Merchant ids taking at least 1% of purchase rows, with their counts."""
     use_utc(spark)
     return heavy_hitters(tables.read_purchases(spark, data_dir), "merchant_id", 0.01)
 

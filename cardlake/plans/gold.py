@@ -47,7 +47,7 @@ def top_merchants_by_month_city(rows: DataFrame | measures.Totals, k: int = 5, *
         ranked = top_k_per_group(totals, ["year_month", "city_id"], order, k)
         return ranked.select("year_month", "city_id", "merchant_name", "purchase_total", "sales_count", "rank")
     totals = cells.select(
-        "year_month", "city_id", "merchant_name", measures.total_cents().cast("double").alias("purchase_total")
+        "year_month", "city_id", "merchant_name", measures.total_cents_double().alias("purchase_total")
     )
     ranked = top_k_per_group(totals, ["year_month", "city_id"], order, k)
     return ranked.select("merchant_name", "year_month", "city_id", "purchase_total", "rank")

@@ -12,7 +12,7 @@ from cardlake.sources import tables
 
 def name_key(name: F.Column) -> F.Column:
     """Name trimmed, lower-cased, inner white-space runs made one blank; NULL when empty."""
-    norm = F.lower(F.regexp_replace(F.trim(name), r"\s+", " "))
+    norm = F.lower(F.trim(F.regexp_replace(name, r"\s+", " ")))
     return F.when(norm != "", norm)
 
 

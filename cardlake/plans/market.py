@@ -98,7 +98,7 @@ def market_concentration_from(shares: DataFrame) -> DataFrame:
     per_market = rows.groupBy("city_id", "category").agg(
         F.sum("tx_count").alias("purchases"),
         F.count(F.lit(1)).alias("merchants"),
-        F.sum(F.col("tx_count") * F.col("tx_count")).alias("_sq"),
+        F.sum(F.col("tx_count").cast("double") * F.col("tx_count")).alias("_sq"),
         F.max("tx_count").alias("_top"),
     )
     p = F.col("purchases").cast("double")
@@ -117,15 +117,16 @@ def city_share_of_state_from(silver: DataFrame) -> DataFrame:
     rows = silver.where(
         F.col("purchase_amount").isNotNull() & F.col("city_id").isNotNull() & F.col("state_id").isNotNull()
     )
-    cities = rows.groupBy("state_id", "city_id").agg(money.exact_sum_decimal("purchase_amount").alias("_c"))
-    states = cities.groupBy("state_id").agg(F.sum("_c").alias("_s"))
+    cities = rows.groupBy("state_id", "city_id").agg(*money.both_sums("purchase_amount", "_c"))
+    states = cities.groupBy("state_id").agg(F.sum("_c").alias("_s"), F.sum("_c_rest").alias("_s_rest"))
+    city, state = money.joined(F.col("_c"), F.col("_c_rest")), money.joined(F.col("_s"), F.col("_s_rest"))
     joined = cities.join(states, "state_id")
     return joined.select(
         "state_id",
         "city_id",
-        F.col("_c").cast("double").alias("city_sales"),
-        F.col("_s").cast("double").alias("state_sales"),
-        F.when(F.col("_s") != 0, F.col("_c").cast("double") / F.col("_s").cast("double")).alias("share"),
+        city.alias("city_sales"),
+        state.alias("state_sales"),
+        F.when(state != 0, city / state).alias("share"),
     )
 
 

@@ -99,7 +99,7 @@ def city_monthly_sales(silver: DataFrame) -> DataFrame:
     )
 
 
-def forecast_from(monthly: DataFrame, horizon: int = 6, history_months: int = 36, as_of: str | None = None) -> DataFrame:
+def forecast_from(monthly: DataFrame, horizon: int = 6, history_months: int | None = None, as_of: str | None = None) -> DataFrame:
     """Seasonal forecast per city for the ``horizon`` months after ``as_of`` (default: the latest month).
 
     level: the city's mean monthly sales over the last 12 months (absent
@@ -114,7 +114,9 @@ def forecast_from(monthly: DataFrame, horizon: int = 6, history_months: int = 36
         return monthly.sparkSession.createDataFrame(
             [], "city_id int, year_month string, forecast_sales double, level double, seasonal_index double, trend double"
         )
-    hist = m.where((F.col("_m") <= last) & (F.col("_m") > last - history_months))
+    hist = m.where(F.col("_m") <= last)
+    if history_months is not None:
+        hist = hist.where(F.col("_m") > last - history_months)
     recent = F.col("_m") > last - 12
     prior = (F.col("_m") <= last - 12) & (F.col("_m") > last - 24)
     per_city = hist.groupBy("city_id").agg(
@@ -204,12 +206,14 @@ def anomaly_scores_from(purchases: DataFrame) -> DataFrame:
     Per merchant the model learns the median and median absolute deviation
     of amounts, the share of purchases per hour of day and per city.  The
     score in [0, 1] weighs a robust amount deviation (60%) with the rarity
-    of the hour (20%) and of the city (20%) for that merchant.
+    of the hour (20%) and of the city (20%) for that merchant.  A part that
+    nothing is known about counts 0, as for purchases without a merchant.
     """
-    rows = purchases.where(F.col("merchant_id").isNotNull()).withColumn("_hour", F.hour("purchase_date"))
+    every = purchases.withColumn("_hour", F.hour("purchase_date"))
+    rows = every.where(F.col("merchant_id").isNotNull())
     amounts = exact_quantiles(rows, ["merchant_id"], "purchase_amount", {"_median": 0.5}).select("merchant_id", "_median")
-    dev = rows.join(amounts, "merchant_id").withColumn("_dev", F.abs(F.col("purchase_amount") - F.col("_median")))
-    mads = exact_quantiles(dev, ["merchant_id"], "_dev", {"_mad": 0.5}).select("merchant_id", "_mad")
+    dev = every.join(amounts, "merchant_id", "left").withColumn("_dev", F.abs(F.col("purchase_amount") - F.col("_median")))
+    mads = exact_quantiles(dev.where(F.col("merchant_id").isNotNull()), ["merchant_id"], "_dev", {"_mad": 0.5}).select("merchant_id", "_mad")
     totals = rows.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("_n"), F.count("_hour").alias("_nh"))
     hours = rows.where(F.col("_hour").isNotNull()).groupBy("merchant_id", "_hour").agg(F.count(F.lit(1)).alias("_h"))
     cities = rows.groupBy("merchant_id", "city_id").agg(F.count(F.lit(1)).alias("_c"))
@@ -217,7 +221,7 @@ def anomaly_scores_from(purchases: DataFrame) -> DataFrame:
         dev.join(mads, "merchant_id", "left")
         .join(totals, "merchant_id", "left")
         .join(hours, ["merchant_id", "_hour"], "left")
-        .join(cities, rows["city_id"].eqNullSafe(cities["city_id"]) & (dev["merchant_id"] == cities["merchant_id"]), "left")
+        .join(cities, dev["city_id"].eqNullSafe(cities["city_id"]) & (dev["merchant_id"] == cities["merchant_id"]), "left")
         .drop(cities["merchant_id"])
         .drop(cities["city_id"])
     )
@@ -228,7 +232,7 @@ def anomaly_scores_from(purchases: DataFrame) -> DataFrame:
     score = (
         F.lit(0.6) * F.coalesce(F.least(z / 10.0, F.lit(1.0)), F.lit(0.0))
         + F.lit(0.2) * F.coalesce(1 - hour_share, F.lit(0.0))
-        + F.lit(0.2) * (1 - city_share)
+        + F.lit(0.2) * F.coalesce(1 - city_share, F.lit(0.0))
     )
     return scored.select(
         "purchase_id",

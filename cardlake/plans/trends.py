@@ -19,14 +19,14 @@ def cumulative_city_sales_from(silver: DataFrame) -> DataFrame:
     monthly = (
         silver.where(F.col("year_month").isNotNull())
         .groupBy("city_id", "year_month")
-        .agg(F.coalesce(money.exact_sum_decimal("purchase_amount"), F.lit(0).cast("decimal(38,6)")).alias("_s"))
+        .agg(*money.both_sums("purchase_amount", "_s"))
     )
     running = Window.partitionBy("city_id").orderBy("year_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.select(
         "city_id",
         "year_month",
-        F.col("_s").cast("double").alias("month_sales"),
-        F.sum("_s").over(running).cast("double").alias("running_sales"),
+        money.joined(F.col("_s"), F.col("_s_rest")).alias("month_sales"),
+        money.joined(F.sum("_s").over(running), F.sum("_s_rest").over(running)).alias("running_sales"),
     )
 
 
@@ -98,14 +98,14 @@ def activity_span_from(normalized: DataFrame) -> DataFrame:
     rows = normalized.where(F.col("merchant_id").isNotNull())
     monthly = rows.groupBy("merchant_id", buckets.year_month("purchase_date").alias("_ym")).agg(
         F.count(F.lit(1)).alias("_n"),
-        money.exact_sum_decimal("purchase_amount").alias("_s"),
+        *money.both_sums("purchase_amount", "_s"),
         F.count("purchase_amount").alias("_k"),
         F.min("purchase_date").alias("_first"),
         F.max("purchase_date").alias("_last"),
     )
     return monthly.groupBy("merchant_id").agg(
         F.sum("_n").alias("purchases"),
-        F.when(F.sum("_k") > 0, F.coalesce(F.sum("_s"), F.lit(0)).cast("double")).alias("total_amount"),
+        F.when(F.sum("_k") > 0, money.joined(F.sum("_s"), F.sum("_s_rest"))).alias("total_amount"),
         F.min("_first").alias("first_purchase"),
         F.max("_last").alias("last_purchase"),
         F.count("_ym").alias("active_months"),
@@ -157,16 +157,17 @@ def merchant_monthly_summary_from(normalized: DataFrame) -> DataFrame:
     rows = normalized.where(F.col("merchant_id").isNotNull() & F.col("purchase_date").isNotNull())
     per_card = rows.groupBy("merchant_id", buckets.year_month("purchase_date").alias("year_month"), "card_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        money.exact_sum_decimal("purchase_amount").alias("_s"),
+        *money.both_sums("purchase_amount", "_s"),
         F.count("purchase_amount").alias("_k"),
     )
     totals = per_card.groupBy("merchant_id", "year_month").agg(
         F.sum("_n").alias("purchases"),
         F.sum("_s").alias("_s"),
+        F.sum("_s_rest").alias("_s_rest"),
         F.sum("_k").alias("_k"),
         F.count("card_id").alias("cards"),
     )
-    sales = F.when(F.col("_k") > 0, F.coalesce(F.col("_s"), F.lit(0)).cast("double"))
+    sales = F.when(F.col("_k") > 0, money.joined(F.col("_s"), F.col("_s_rest")))
     return totals.select(
         "merchant_id", "year_month", "purchases", sales.alias("sales"), (sales / F.col("_k")).alias("avg_amount"), "cards"
     )

@@ -15,11 +15,12 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for.
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], listed: Sequence[dict[str, str | None]] = ()) -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for, and those ``listed``.
 
     Dynamic partition overwrite: partitions ``df`` does not touch keep their
-    files, so a rerun of some months leaves all other months as they were.
+    files, so a rerun of some months leaves all other months as they were.  A
+    listed partition without rows is overwritten with an empty table.
     """
     (
         df.write.mode("overwrite")
@@ -27,6 +28,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    present = {tuple(row) for row in df.select(*partition_by).distinct().collect()} if listed else set()
+    empty = df.drop(*partition_by).limit(0)
+    for part in listed:
+        if tuple(part[c] for c in partition_by) not in present:
+            names = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if part[c] is None else part[c]}" for c in partition_by)
+            empty.write.mode("overwrite").parquet(f"{path}/{names}")
 
 
 def series_to_pandas(df: DataFrame, max_rows: int = 10_000):

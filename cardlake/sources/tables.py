@@ -92,7 +92,8 @@ def infer_column_types(df: DataFrame) -> DataFrame:
         checks += [
             F.count(c).alias(f"{name}__n"),
             F.count(F.when(present & c.rlike(_DIGITS), 1)).alias(f"{name}__digits"),
-            F.max(F.when(present & c.rlike(_DIGITS), c.try_cast("decimal(38,0)"))).alias(f"{name}__max"),
+            F.max(c.try_cast("bigint")).alias(f"{name}__max"),
+            F.count(c.try_cast("bigint")).alias(f"{name}__whole"),
             F.count(F.when(present & F.try_to_date(c, "yyyy-MM-dd").isNotNull() & c.rlike(_DATE), 1)).alias(f"{name}__dates"),
         ]
     stats = df.agg(*checks).first()
@@ -103,7 +104,7 @@ def infer_column_types(df: DataFrame) -> DataFrame:
             out.append(F.col(name))
             continue
         n = stats[f"{name}__n"]
-        if n and stats[f"{name}__digits"] == n:
+        if n and stats[f"{name}__digits"] == n == stats[f"{name}__whole"]:
             big = stats[f"{name}__max"] is not None and stats[f"{name}__max"] > _INT_MAX
             out.append(F.col(name).try_cast("bigint" if big else "int").alias(name))
         elif n and stats[f"{name}__dates"] == n:

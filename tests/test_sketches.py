@@ -28,15 +28,13 @@ def test_heavy_hitters_guarantee(spark, data_dir):
         assert abs(est - exact[m]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_few_counters(spark):
+def test_heavy_hitters_are_counted_exactly(spark):
     from cardlake.operators.sketches import heavy_hitters
 
     # made-up ids: one hot value among many rare ones, spread over several partitions
     rows = [("hot",)] * 400 + [(f"id{i}",) for i in range(600)]
     df = spark.createDataFrame(rows, "merchant_id string").repartition(4)
-    got = {r.merchant_id: r.count_estimate for r in heavy_hitters(df, "merchant_id", 0.1, counters=50).collect()}
-    assert set(got) == {"hot"}
-    assert 400 - 1000 / 51 <= got["hot"] <= 400
+    assert {r.merchant_id: r.count_estimate for r in heavy_hitters(df, "merchant_id", 0.1).collect()} == {"hot": 400}
 
 
 def test_distinct_cards_estimate(spark, data_dir):

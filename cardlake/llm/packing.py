@@ -32,7 +32,7 @@ END = 1
 PIECES_PER_GROUP = 4_000
 STEP_SEQUENCES = 32
 # Lower-case words, and other forms of them, whose ids a worker remembers; about 200 bytes each.
-_KNOWN_WORDS, _KNOWN_FORMS = 1_200_000, 300_000
+_KNOWN_WORDS, _KNOWN_FORMS = 400_000, 150_000
 # Python splits at these, the tokenizer does not.
 _CONTROLS = "\x1c\x1d\x1e\x1f"
 _BLANKS = re.compile(r"[ \n\t]+")

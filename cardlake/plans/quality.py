@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,8 @@ from cardlake.plans import layers
 from cardlake.session import run_dir, use_utc
 from cardlake.sources import sinks, tables
 
+LOG = logging.getLogger(__name__)
+
 # The declared purchase contract: column name and Spark SQL type, in feed order.
 PURCHASE_CONTRACT = [
     ("purchase_id", "bigint"),
@@ -78,7 +82,7 @@ def quarantine(
     Returns the row count per reason of the quarantined rows.
     """
     use_utc(spark)
-    bad, good = split_bad_rows(tables.spread(spark.read.parquet(purchases_path)))
+    bad, good = split_bad_rows(tables.spread(enforce_contract(tables.PURCHASES, spark.read.parquet(purchases_path))))
     sinks.overwrite_parquet(bad, quarantine_path)
     merchants = tables.read_merchants(spark, merchants_path)
     fits = layers.merchant_list_fits(spark, merchants)
@@ -227,15 +231,19 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set unreadable raw purchases aside in a quarantine folder; returns the quarantined rows."""
+    """Set unreadable raw purchases aside in a quarantine folder; returns the quarantined rows.
+
+    The number of rows per reason is logged.
+    """
     root = run_dir(spark, "quarantine")
-    quarantine(
+    counts = quarantine(
         spark,
         tables.table_path(data_dir, tables.PURCHASES),
         tables.table_path(data_dir, tables.MERCHANTS),
         f"{root}/quarantine",
         f"{root}/bronze",
     )
+    LOG.info("quarantined rows per reason: %s", {r["reason"]: r["rows"] for r in counts.orderBy("reason").collect()})
     return spark.read.parquet(f"{root}/quarantine")
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.plans import layers, quality, stages
+from cardlake.plans import curation, layers, quality, stages
 from cardlake.sources import tables
 
 
@@ -110,3 +110,47 @@ def test_series_export_is_bounded(spark, inputs):
     assert list(series.columns) == ["year_month", "sales_amount"]
     with pytest.raises(ValueError):
         sinks.series_to_pandas(layers.load_silver(spark, data_dir), max_rows=10)
+
+
+def test_load_of_a_broken_feed_writes_nothing(spark, inputs, tmp_path):
+    purchases, merchants, _ = inputs
+    broken = str(tmp_path / "broken")
+    spark.read.parquet(purchases).drop("purchase_amount").write.parquet(broken)
+    with pytest.raises(ValueError, match="purchase_amount"):
+        stages.ingest(spark, broken, merchants, str(tmp_path / "bronze"))
+    with pytest.raises(ValueError, match="purchase_amount"):
+        quality.quarantine(spark, broken, merchants, str(tmp_path / "bad"), str(tmp_path / "bronze"))
+    assert not (tmp_path / "bronze").exists() and not (tmp_path / "bad").exists()
+
+
+def test_jobs_report_quarantined_rows_and_ignored_fixes(spark, inputs, caplog):
+    _, _, data_dir = inputs
+    with caplog.at_level("INFO", "cardlake"):
+        bad = quality.quarantine_bad_rows(spark, data_dir)
+        curation.upsert_purchase_fixes(spark, data_dir)
+    n = bad.where("array_contains(reasons, 'bad_amount')").count()
+    assert n and f"'bad_amount': {n}" in caplog.text
+    ids = tables.read_purchases(spark, data_dir).select("purchase_id")
+    fixes = tables.read_table(spark, data_dir, tables.PURCHASE_FIXES).distinct()
+    used = fixes.where("lower(trim(op)) IN ('update', 'upsert', 'delete')").join(ids, "purchase_id", "left_semi")
+    assert f"ignored purchase fixes: {fixes.count() - used.count()}" in caplog.text
+
+
+def test_gold_checks_notice_broken_tables(spark, inputs):
+    _, _, data_dir = inputs
+    silver = layers.load_silver(spark, data_dir)
+    q = stages.gold_frames(silver)
+    broken = stages.validate_gold(
+        silver, q["q1"].withColumn("rank", F.col("rank") + 1), q["q3"].withColumn("rank", F.lit(1)),
+        q["q4"].withColumn("tx_count", F.col("tx_count") + 1).withColumn("category_share", F.col("category_share") * 2),
+        q["q5"].withColumn("sales_count", F.col("sales_count") + 1),
+    )
+    assert {r.check_name: r.passed for r in broken.collect()} == dict.fromkeys(["q4_counts", "q5_counts", "q4_shares", "q1_ranks", "q3_ranks"], False)
+
+
+def test_sql_over_gold_reconciles_every_month(spark, inputs):
+    _, _, data_dir = inputs
+    found = {r.year_month: (r.silver_rows, r.cube_rows, r.difference) for r in stages.sql_over_gold(spark, data_dir).collect()}
+    months = layers.load_silver(spark, data_dir).groupBy("year_month").count().collect()
+    assert {r.year_month: r["count"] for r in months} == {m: silver for m, (silver, _, _) in found.items()}
+    assert all(cube == silver and gap == 0 for silver, cube, gap in found.values())

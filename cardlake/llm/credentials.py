@@ -17,7 +17,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from cardlake.session import shared_dir
 
@@ -167,11 +166,11 @@ def secret_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pd.Series([[*(own := pattern_finds(text or "")), *candidates(text or "", own)] for text in texts])
 
     spans = documents.select(F.col(id_col).alias("id"), scan(F.coalesce(F.col(text_col), F.lit(""))).alias("spans")).checkpoint()
-    values = spans.select(F.explode("spans").alias("s")).select("s.kind", "s.value").where("kind != 'candidate'").distinct()
-    few = values.withColumn("place", F.row_number().over(W.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))).where(F.col("place") <= LEARNED_VALUES)
-    labelled = defaultdict(list)
-    for row in few.orderBy("kind", "place").collect():  # at most LEARNED_VALUES of each kind
-        labelled[row["kind"]].append(row["value"])
+    values = spans.select(F.explode("spans").alias("s")).select("s.kind", "s.value").where("kind != 'candidate'").distinct().checkpoint()
+    labelled = {
+        kind: [r["value"] for r in values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(LEARNED_VALUES).collect()]
+        for kind in KINDS
+    }
     automata = {kind: FormatAutomaton(labelled[kind]) for kind in KINDS if labelled[kind]}
 
     @F.pandas_udf("array<string>")

@@ -7,7 +7,8 @@ pivot and that cell's, which follows from the triangle inequality; so y is
 copied to every cell whose plane is within the distance.  Every vector then
 meets all its neighbours in its own cell, and cells are joined independently,
 large ones in blocks of bounded size.  A block returns counts and a spanning
-forest of its links, never all pairs.
+forest of its links, never all pairs.  Equal vectors take part once, with their
+number, so a vector with very many copies costs no more than any other.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def spanning_forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 def _join_block(rows: pd.DataFrame, cosine: float) -> Iterator[pd.DataFrame]:
     """Counts of links of a block's own vectors to its others, and a forest of these links."""
     own, others = rows[rows["own"]], rows[~rows["own"]]
-    keys, other_keys = own["key"].to_numpy(), others["key"].to_numpy()
+    keys, other_keys, copies = own["key"].to_numpy(), others["key"].to_numpy(), others["copies"].to_numpy()
     if not len(keys) or not len(other_keys):
         return
     left, right = matrix(own["vector"]), matrix(others["vector"])
@@ -63,7 +64,7 @@ def _join_block(rows: pd.DataFrame, cosine: float) -> Iterator[pd.DataFrame]:
             least = spanning_forest(np.searchsorted(nodes, some[i]), np.searchsorted(nodes, other_keys[j]), len(nodes))
             linked = np.nonzero(least != np.arange(len(nodes)))[0]
             yield pd.DataFrame({"key": nodes[linked], "other": nodes[least[linked]], "links": 0})
-            yield pd.DataFrame({"key": some, "other": -1, "links": near.sum(axis=1)})
+            yield pd.DataFrame({"key": some, "other": -1, "links": near @ copies})
 
 
 def linked_embeddings(
@@ -77,9 +78,12 @@ def linked_embeddings(
     Repeated rows are vectors of their own, which link with each other.
     """
     rows = keyed_vectors(embeddings, id_col, vector_col, F.col(label_col).alias("label"))
-    valid = rows.where("usable AND label IS NOT NULL").withColumn("dims", F.size("vector"))
-    n = valid.count()
-    chosen = valid.orderBy(F.xxhash64("vector"), "key").limit(min(MAX_PIVOTS, math.ceil(n / VECTORS_PER_PIVOT))).select("dims", "vector").collect()
+    valid = rows.where("usable AND label IS NOT NULL")
+    different = valid.groupBy("label", "vector").agg(
+        F.min("key").alias("key"), F.min("id").alias("first"), F.count("*").alias("copies")
+    ).withColumn("dims", F.size("vector")).checkpoint()
+    n = different.count()
+    chosen = different.orderBy(F.xxhash64("vector"), "key").limit(min(MAX_PIVOTS, math.ceil(n / VECTORS_PER_PIVOT))).select("dims", "vector").collect()
     pivots: dict[int, np.ndarray] = {}
     for dims in {r["dims"] for r in chosen}:
         found = np.unique(np.array([r["vector"] for r in chosen if r["dims"] == dims], np.float64), axis=0)
@@ -103,15 +107,15 @@ def linked_embeddings(
                 out.append([home, *(int(i) for i in np.nonzero(within)[0] if i != home)])
             yield pd.Series(out)
 
-    placed = valid.select("key", "label", "dims", "vector", F.posexplode(cells("vector")).alias("at", "cell")).withColumn("home", F.col("at") == 0).checkpoint()
+    placed = different.select("key", "copies", "label", "dims", "vector", F.posexplode(cells("vector")).alias("at", "cell")).withColumn("home", F.col("at") == 0).checkpoint()
     cell = ["label", "dims", "cell"]
     sizes = placed.groupBy(*cell).agg(
         F.ceil(F.sum(F.col("home").cast("int")) / BLOCK_ROWS).cast("int").alias("own_blocks"), F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")
     )
     spread = placed.join(sizes.where("own_blocks > 0").checkpoint(), cell).withColumn("deal", F.xxhash64("key"))
     every_own, every_other = F.sequence(F.lit(0), F.col("own_blocks") - 1), F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = spread.where("home").select("key", "vector", *cell, F.lit(True).alias("own"), F.expr("cast(pmod(deal, own_blocks) as int)").alias("i"), F.explode(every_other).alias("j"))
-    others = spread.select("key", "vector", *cell, F.lit(False).alias("own"), F.explode(every_own).alias("i"), F.expr("cast(pmod(deal, blocks) as int)").alias("j"))
+    own = spread.where("home").select("key", "copies", "vector", *cell, F.lit(True).alias("own"), F.expr("cast(pmod(deal, own_blocks) as int)").alias("i"), F.explode(every_other).alias("j"))
+    others = spread.select("key", "copies", "vector", *cell, F.lit(False).alias("own"), F.explode(every_own).alias("i"), F.expr("cast(pmod(deal, blocks) as int)").alias("j"))
 
     def join_one(block: pd.DataFrame) -> pd.DataFrame:
         parts = list(_join_block(block, cosine))
@@ -120,12 +124,15 @@ def linked_embeddings(
     found = own.unionByName(others).groupBy(*cell, "i", "j").applyInPandas(join_one, "key long, other long, links long").checkpoint()
     counts = found.groupBy("key").agg(F.sum("links").alias("n_links"))
     parts = linked_components(found.where("other >= 0"), "key", "other").checkpoint()
-    least = parts.join(rows.select("key", "id"), F.col("node") == F.col("key")).groupBy("component").agg(F.min("id").alias("least"))
+    least = parts.join(different.select("key", "first"), F.col("node") == F.col("key")).groupBy("component").agg(F.min("first").alias("least"))
     reached = parts.join(least, "component").select(F.col("node").alias("key"), "least")
-    return (
-        rows.select("key", "id").join(counts, "key", "left").join(reached, "key", "left")
-        .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("least", "id").alias("component"))
-    )
+    # Two independent hashes, 96 bits together, stand for a vector and its label.
+    same = [F.xxhash64("label", "vector").alias("code"), F.hash("label", "vector").alias("check")]
+    results = different.join(counts, "key", "left").join(reached, "key", "left").select(
+        *same, (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"), F.coalesce("least", "first").alias("component")
+    ).checkpoint()
+    alone = rows.where("NOT usable OR label IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    return valid.select("id", *same).join(results, ["code", "check"]).select("id", "n_links", "component").unionByName(alone)
 
 
 def embedding_near_duplicates(spark, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,30 @@ def unique_merchants(merchants: DataFrame) -> DataFrame:
     return merchants.groupBy("merchant_id").agg(F.min("merchant_name").alias("merchant_name"))
 
 
+# Tasks that share the purchases of one merchant when the merchant list is shuffled.
+MERCHANT_PARTS = 32
+
+
+def join_by_merchant(purchases: DataFrame, listed: DataFrame, *, broadcast: bool) -> DataFrame:
+    """Left join on the exact merchant id; ``merchant_id`` comes first.
+
+    ``broadcast`` ships ``listed`` to every task; callers set it after
+    checking its size.  Otherwise both sides are shuffled by merchant id and
+    one of ``MERCHANT_PARTS`` parts of its purchases, with ``listed`` copied
+    to each part, so that no merchant's purchases (nor those without a
+    merchant) meet in one task.
+    """
+    if broadcast:
+        return purchases.join(F.broadcast(listed), "merchant_id", "left")
+    # The id alone where there is one, so that no further column has to be read.
+    told_apart_by = ["purchase_id"] if "purchase_id" in purchases.columns else [f"`{c}`" for c in purchases.columns]
+    part = F.pmod(F.xxhash64(*told_apart_by), F.lit(MERCHANT_PARTS)).cast("int")
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(MERCHANT_PARTS - 1)))
+    return purchases.withColumn("_merchant_part", part).join(
+        listed.withColumn("_merchant_part", every_part), ["merchant_id", "_merchant_part"], "left"
+    ).drop("_merchant_part")
+
+
 def attach_merchant_names(purchases: DataFrame, merchants: DataFrame, *, broadcast_names: bool = False) -> DataFrame:
     """Left-join purchases to the merchant list on the exact merchant id.
 
@@ -38,23 +64,26 @@ def attach_merchant_names(purchases: DataFrame, merchants: DataFrame, *, broadca
     de-duplicated here); an unmatched purchase keeps one row.  The name falls
     back to the id when the matched name is NULL or nothing matched.  The
     output is ``merchant_id``, the other purchase columns, then
-    ``merchant_name``.
-
-    ``broadcast_names`` ships the list to every task (callers set it after
-    checking the list's size).  Otherwise the planner decides: broadcast under
-    its measured threshold, else a shuffle join in which adaptive execution
-    splits the partition of a merchant that carries a large share of all
-    purchases.
+    ``merchant_name``.  ``broadcast_names`` is as in ``join_by_merchant``.
     """
     names = merchants.select("merchant_id", F.col("merchant_name").alias("_listed_name"))
-    if broadcast_names:
-        names = F.broadcast(names)
-    joined = purchases.join(names, on="merchant_id", how="left")
+    joined = join_by_merchant(purchases, names, broadcast=broadcast_names)
     return joined.withColumn(
         "merchant_name", F.coalesce(F.col("_listed_name"), F.col("merchant_id").cast("string"))
     ).drop("_listed_name")
 
 
+def repeat_as_listed(purchases: DataFrame, merchants: DataFrame, fits: Callable[[DataFrame], bool]) -> DataFrame:
+    """The rows that ``attach_merchant_names`` gives, without the names.
+
+    Only ids listed more than once change the rows, so only these are
+    joined.  ``fits`` tells of a table whether it may be broadcast.
+    """
+    repeated = merchants.groupBy("merchant_id").agg(F.count("*").alias("_times")).where("_times > 1")
+    copies = repeated.select("merchant_id", F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy"))
+    return join_by_merchant(purchases, copies, broadcast=fits(copies)).drop("_copy")
+
+
 def first_arrivals(df: DataFrame, key: str = "purchase_id", order: str = "received_at") -> DataFrame:
     """Keep, per ``key``, the row that arrived first (smallest ``order``).
 

@@ -119,12 +119,12 @@ def popular_merchant_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_category_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly city and category are associated (chi-square, Cramer's V)."""
-    return city_category_association_from(layers.load_silver(spark, data_dir))
+    return city_category_association_from(layers.load_sales(spark, data_dir))
 
 
 def category_advice_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category to sell in each city."""
-    return category_advice_from(layers.load_silver(spark, data_dir))
+    return category_advice_from(layers.load_sales(spark, data_dir))
 
 
 def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def opening_hours_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_hours_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommended opening hours per city."""
-    return opening_hours_by_city_from(layers.load_silver(spark, data_dir))
+    return opening_hours_by_city_from(layers.load_sales(spark, data_dir))
 
 
 

@@ -43,7 +43,7 @@ def approx_distinct_cards_merchant_month(spark: SparkSession, data_dir: str) ->
 
 def approx_amount_quantiles_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 purchase amounts per category."""
-    return amount_quantiles_estimate_from(layers.load_silver(spark, data_dir))
+    return amount_quantiles_estimate_from(layers.load_sales(spark, data_dir))
 
 
 def approx_heavy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import buckets
 from cardlake.operators import cleaning, measures
-from cardlake.operators.sketches import heavy_hitters
 from cardlake.session import use_utc
 from cardlake.sources import tables
 
@@ -57,38 +56,12 @@ def merchant_list_fits(spark: SparkSession, merchants: DataFrame) -> bool:
     return merchants.limit(bound + 1).count() <= bound
 
 
-# Share of purchases from which a merchant id is joined by broadcast on its
-# own when the whole list is too big to broadcast.
-HOT_MERCHANT_SUPPORT = 0.01
-
-
-def split_hot_bronze(spark: SparkSession, purchases: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Bronze for a merchant list too big to broadcast, with hot merchant ids split off.
-
-    Merchant ids holding at least ``HOT_MERCHANT_SUPPORT`` of the purchases
-    are found with a one-pass sketch (at most about 1 / support ids); their
-    merchant rows are counted and broadcast, so their purchases are named in
-    the tasks that read them.  Only the remaining purchases go through the
-    shuffle join, which therefore has no dominant key.
-    """
-    hot_ids = heavy_hitters(purchases, "merchant_id", HOT_MERCHANT_SUPPORT).select("merchant_id")
-    hot_rows = merchants.join(F.broadcast(hot_ids), "merchant_id", "left_semi")
-    if hot_rows.limit(broadcast_bound(spark) + 1).count() > broadcast_bound(spark):
-        return bronze(purchases, merchants)
-    hot = bronze(purchases.join(F.broadcast(hot_ids), "merchant_id", "left_semi"), hot_rows, broadcast_names=True)
-    cold_purchases = purchases.join(F.broadcast(hot_ids), "merchant_id", "left_anti")
-    cold = bronze(cold_purchases, merchants.join(F.broadcast(hot_ids), "merchant_id", "left_anti"))
-    return hot.unionByName(cold)
-
-
 def load_bronze(spark: SparkSession, data_dir: str, *, dedupe_merchants: bool = False) -> DataFrame:
     use_utc(spark)
     merchants = tables.read_merchants(spark, tables.table_path(data_dir, tables.MERCHANTS))
     purchases = tables.read_purchases(spark, data_dir)
-    if merchant_list_fits(spark, merchants):
-        return bronze(purchases, merchants, dedupe_merchants=dedupe_merchants, broadcast_names=True)
-    listed = cleaning.unique_merchants(merchants) if dedupe_merchants else merchants
-    return split_hot_bronze(spark, purchases, listed)
+    fits = merchant_list_fits(spark, merchants)
+    return bronze(purchases, merchants, dedupe_merchants=dedupe_merchants, broadcast_names=fits)
 
 
 def load_totals(spark: SparkSession, data_dir: str) -> measures.Totals:
@@ -112,6 +85,18 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver(load_bronze(spark, data_dir))
 
 
+def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows without merchant names, for analyses that return none.
+
+    A purchase still counts once for every time its merchant is listed, but
+    the merchant list itself is never joined to purchases.
+    """
+    use_utc(spark)
+    merchants = tables.read_merchants(spark, tables.table_path(data_dir, tables.MERCHANTS))
+    purchases = cleaning.normalize_purchases(tables.read_purchases(spark, data_dir))
+    return silver(cleaning.repeat_as_listed(purchases, merchants, lambda listed: merchant_list_fits(spark, listed)))
+
+
 def load_report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report frame computed from the raw tables in ``data_dir``."""
     return report_frame(load_bronze(spark, data_dir))

@@ -166,17 +166,17 @@ def merchant_rank_movement_from(rows: DataFrame | measures.Totals, k: int = 5) -
 
 def category_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per state with one column per category."""
-    return category_mix_by_state_from(layers.load_silver(spark, data_dir))
+    return category_mix_by_state_from(layers.load_sales(spark, data_dir))
 
 
 def sales_rollup_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per city and category with subtotals and a grand total."""
-    return sales_rollup_from(layers.load_silver(spark, data_dir))
+    return sales_rollup_from(layers.load_sales(spark, data_dir))
 
 
 def installment_profile_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each category sells on installments."""
-    return installment_profile_from(layers.load_silver(spark, data_dir))
+    return installment_profile_from(layers.load_sales(spark, data_dir))
 
 
 def refund_share_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def refund_share_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_amount_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical ticket per city: exact median and quartiles."""
-    return median_amount_by_city_from(layers.load_silver(spark, data_dir))
+    return median_amount_by_city_from(layers.load_sales(spark, data_dir))
 
 
 def pareto_merchants_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def market_concentration_city_category(spark: SparkSession, data_dir: str) -> Da
 
 def city_share_of_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's share of its state's sales."""
-    return city_share_of_state_from(layers.load_silver(spark, data_dir))
+    return city_share_of_state_from(layers.load_sales(spark, data_dir))
 
 
 def merchant_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -260,7 +260,7 @@ def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_city_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next six months of sales per city from the monthly history."""
-    return forecast_from(city_monthly_sales(layers.load_silver(spark, data_dir)))
+    return forecast_from(city_monthly_sales(layers.load_sales(spark, data_dir)))
 
 
 def impute_unknown_category(spark: SparkSession, data_dir: str) -> DataFrame:

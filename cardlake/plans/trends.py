@@ -214,7 +214,7 @@ def decline_rate_from(normalized: DataFrame) -> DataFrame:
 
 def cumulative_city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per city with running totals."""
-    return cumulative_city_sales_from(layers.load_silver(spark, data_dir))
+    return cumulative_city_sales_from(layers.load_sales(spark, data_dir))
 
 
 def month_over_month_city_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ def yoy_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_category_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of purchases without a category per month."""
-    return missing_category_rate_from(layers.load_silver(spark, data_dir))
+    return missing_category_rate_from(layers.load_sales(spark, data_dir))
 
 
 def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +254,7 @@ def new_merchants_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and sales by weekday and hour of day."""
-    return weekday_hour_from(layers.load_silver(spark, data_dir))
+    return weekday_hour_from(layers.load_sales(spark, data_dir))
 
 
 def merchant_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

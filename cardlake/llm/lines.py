@@ -27,12 +27,12 @@ def line_key(line: Column) -> Column:
 
 
 def shared_line_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(id, print, dropped): for documents (id, print, text) that lose lines, bits of those lines by word of 64.
+    """(id, print, dropped, held): for documents (id, print, text) with shared lines, bits of the lost ones by word of 64.
 
     A line is lost when its key has at least ``min_chars`` characters and at
     least ``min_documents`` different ids hold it, except in the largest of
-    those ids.  Rows without an id don't count as documents and never keep a
-    shared line.
+    those ids.  ``held`` has the hashes of the lines that this id alone keeps.
+    Rows without an id don't count as documents and never keep a shared line.
     """
     lines = documents.select("id", "print", F.posexplode(F.expr(_LINES)).alias("at", "line")).select("id", "print", "at", line_key(F.col("line")).alias("key"))
     held = (
@@ -43,20 +43,24 @@ def shared_line_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS, min_do
         held.groupBy("h1", "h2").agg(F.countDistinct("id").alias("n"), F.max("id").alias("keeper"))
         .where(F.col("n") >= min_documents).select("h1", "h2", "keeper").checkpoint()
     )
-    lost = held.join(shared, ["h1", "h2"]).where("id IS NULL OR id != keeper")
-    words = lost.groupBy("id", "print", F.expr("at div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("bits"))
-    return words.groupBy("id", "print").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
+    found = held.join(shared, ["h1", "h2"]).withColumn("lost", F.expr("id IS NULL OR id != keeper"))
+    words = found.groupBy("id", "print", F.expr("at div 64").alias("word")).agg(
+        F.bit_or(F.expr("if(lost, shiftleft(1L, at % 64), 0L)")).alias("bits"), F.collect_set(F.expr("if(lost, NULL, h1)")).alias("held")
+    )
+    return words.groupBy("id", "print").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"), F.array_distinct(F.flatten(F.collect_list("held"))).alias("held")
+    )
 
 
 def without_shared_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(document, n_lines, n_dropped, kept): each row as a struct, with its counts of lines and the text that remains.
+    """(document, n_lines, n_dropped, kept, held): each row as a struct, with its counts of lines and the text that remains.
 
-    NULL and empty texts are one empty line.  A text that loses every line
+    ``held`` has a hash of each shared line that remains in this id alone.  NULL and empty texts are one empty line.  A text that loses every line
     remains as an empty string.  Repeated rows stay repeated.
     """
     shared_dir(documents.sparkSession)
     rows = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"), F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text_col]).alias("rest"))
-    bitmaps = shared_line_bitmaps(rows.select("id", "print", "text"), min_chars, min_documents).select(F.col("id").alias("i"), F.col("print").alias("p"), "dropped")
+    bitmaps = shared_line_bitmaps(rows.select("id", "print", "text"), min_chars, min_documents).select(F.col("id").alias("i"), F.col("print").alias("p"), "dropped", "held")
     joined = rows.join(bitmaps, (F.col("print") == F.col("p")) & F.col("id").eqNullSafe(F.col("i")), "left")
     kept = f"array_join(filter({_LINES}, (line, at) -> shiftrightunsigned(coalesce(dropped[at div 64], 0L), at % 64) & 1 = 0), '\n')"
     return joined.select(
@@ -64,6 +68,7 @@ def without_shared_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
         F.expr("cast(length(coalesce(text, '')) - length(replace(coalesce(text, ''), '\n', '')) + 1 as long)").alias("n_lines"),
         F.expr("cast(coalesce(aggregate(map_values(dropped), 0, (n, bits) -> n + bit_count(bits)), 0) as long)").alias("n_dropped"),
         F.expr(f"CASE WHEN dropped IS NULL THEN coalesce(text, '') ELSE {kept} END").alias("kept"),
+        F.coalesce("held", F.array().cast("array<long>")).alias("held"),
     )
 
 

@@ -96,8 +96,10 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     return homes.join(copies, "anchor").where(f"a != b AND bit_count(a ^ b) <= {MAX_BITS}").select("a", "b")
 
 
-def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(id, fp, component): one row per document with the smallest id it reaches through links.
+def near_duplicate_groups(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, others: tuple[Column, ...] = ()
+) -> DataFrame:
+    """(id, fp, component, *others): one row per document with the smallest id it reaches through links.
 
     NULL and empty texts have fingerprint 0 and link like any other.  A
     document without an id gets the component of its fingerprint, NULL if no
@@ -105,7 +107,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     table gives an empty result.
     """
     shared_dir(documents.sparkSession)
-    prints = documents.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words).alias("fp")).checkpoint()
+    prints = documents.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words).alias("fp"), *others).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("id").alias("first")).checkpoint()
     parts = linked_components(fingerprint_links(distinct)).checkpoint()
     smallest = parts.join(distinct, F.col("node") == F.col("fp")).groupBy("component").agg(F.min("first").alias("least")).checkpoint()
@@ -113,7 +115,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     classes = distinct.join(linked, F.col("fp") == F.col("node"), "left").select(
         "fp", F.when(F.col("node").isNull(), F.col("first")).otherwise(F.col("least")).alias("component")
     ).checkpoint()
-    return prints.join(classes, "fp").select("id", "fp", "component")
+    return prints.join(classes, "fp").select("id", "fp", "component", *[c for c in prints.columns if c not in ("id", "fp")])
 
 
 def simhash_near_duplicates(spark, sf_dir: str) -> DataFrame:

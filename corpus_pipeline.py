@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a table that is written and
 read again before the next one.  All but the last keep the columns of
-``documents``.
+``documents``; from the removal of shared lines to that of near-duplicates,
+``held_lines`` also tells which rows hold the last copy of a shared line.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from cardlake.session import run_dir
 
 # Share of a text's n-grams that its best language must contain.
 MIN_LANGUAGE_SHARE = 0.2
+HELD_LINES = "held_lines"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +39,22 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return rows.select(*[
         F.when(F.col("n_dropped") > 0, changed[c]).otherwise(F.col(f"document.`{c}`")).alias(c) if c in changed else F.col(f"document.`{c}`")
         for c in docs.columns
-    ])
+    ], F.col("held").alias(HELD_LINES))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; rows without an id stay."""
-    groups = near_duplicate_groups(docs)
-    dropped = groups.where("id != component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """Keep one document of each group of near-duplicates, but never drop the last copy of a shared line.
+
+    A group keeps the documents that hold such lines, or else the one with the
+    largest id.  Rows without an id stay.
+    """
+    held = F.col(HELD_LINES) if HELD_LINES in docs.columns else F.array().cast("array<long>")
+    groups = near_duplicate_groups(docs, others=(held.alias("held"),)).where("id IS NOT NULL").checkpoint()
+    best = groups.select("component", "id", F.explode_outer("held").alias("line")).groupBy("component", "line").agg(F.max("id").alias("id")).checkpoint()
+    holders = best.where("line IS NOT NULL")
+    kept = holders.select("id").union(best.where("line IS NULL").join(holders, "component", "left_anti").select("id"))
+    dropped = groups.select("id").distinct().join(kept, "id", "left_anti").select(F.col("id").alias("doc_id"))
+    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns if c != HELD_LINES])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -99,9 +99,10 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
 def near_duplicate_groups(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, others: tuple[Column, ...] = ()
 ) -> DataFrame:
-    """(id, fp, component, *others): one row per document with the smallest id it reaches through links.
+    """(id, fp, component, group, *others): one row per document with the smallest id it reaches through links.
 
-    NULL and empty texts have fingerprint 0 and link like any other.  A
+    ``group`` is a fingerprint that tells groups apart, also where rows of two
+    groups share their smallest id.  NULL and empty texts have fingerprint 0 and link like any other.  A
     document without an id gets the component of its fingerprint, NULL if no
     reachable document has an id.  Repeated rows stay repeated.  An empty
     table gives an empty result.
@@ -111,11 +112,11 @@ def near_duplicate_groups(
     distinct = prints.groupBy("fp").agg(F.min("id").alias("first")).checkpoint()
     parts = linked_components(fingerprint_links(distinct)).checkpoint()
     smallest = parts.join(distinct, F.col("node") == F.col("fp")).groupBy("component").agg(F.min("first").alias("least")).checkpoint()
-    linked = parts.join(smallest, "component").select("node", "least")
+    linked = parts.join(smallest, "component").select("node", "component", "least")
     classes = distinct.join(linked, F.col("fp") == F.col("node"), "left").select(
-        "fp", F.when(F.col("node").isNull(), F.col("first")).otherwise(F.col("least")).alias("component")
+        "fp", F.when(F.col("node").isNull(), F.col("first")).otherwise(F.col("least")).alias("component"), F.coalesce(linked["component"], "fp").alias("group")
     ).checkpoint()
-    return prints.join(classes, "fp").select("id", "fp", "component", *[c for c in prints.columns if c not in ("id", "fp")])
+    return prints.join(classes, "fp").select("id", "fp", "component", "group", *[c for c in prints.columns if c not in ("id", "fp")])
 
 
 def simhash_near_duplicates(spark, sf_dir: str) -> DataFrame:

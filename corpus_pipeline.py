@@ -43,18 +43,29 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, but never drop the last copy of a shared line.
+    """Keep one row of each group of near-duplicates, but never drop the last copy of a shared line.
 
-    A group keeps the documents that hold such lines, or else the one with the
-    largest id.  Rows without an id stay.
+    A group keeps the rows that hold such lines, or else one with the largest
+    id.  Rows without an id stay.
     """
+    row = ["doc_id", "_print"]
     held = F.col(HELD_LINES) if HELD_LINES in docs.columns else F.array().cast("array<long>")
-    groups = near_duplicate_groups(docs, others=(held.alias("held"),)).where("id IS NOT NULL").checkpoint()
-    best = groups.select("component", "id", F.explode_outer("held").alias("line")).groupBy("component", "line").agg(F.max("id").alias("id")).checkpoint()
+    groups = near_duplicate_groups(docs, others=(F.xxhash64("text").alias("_print"), held.alias("held"))).where("id IS NOT NULL")
+    groups = groups.withColumnRenamed("id", "doc_id").checkpoint()
+    best = (
+        groups.select("group", F.struct(*row).alias("row"), F.explode_outer("held").alias("line"))
+        .groupBy("group", "line").agg(F.max("row").alias("row")).checkpoint()
+    )
     holders = best.where("line IS NOT NULL")
-    kept = holders.select("id").union(best.where("line IS NULL").join(holders, "component", "left_anti").select("id"))
-    dropped = groups.select("id").distinct().join(kept, "id", "left_anti").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns if c != HELD_LINES])
+    kept = holders.select("row.*").union(best.where("line IS NULL").join(holders, "group", "left_anti").select("row.*")).distinct()
+    copies = groups.groupBy(*row).count()
+    repeated = copies.where("count > 1").join(kept, row, "left_semi").select(*row).checkpoint()
+    dropped = copies.join(kept, row, "left_anti").select(*row)
+    printed = docs.withColumn("_print", F.xxhash64("text"))
+    rest = printed.join(dropped.union(repeated), row, "left_anti")
+    if not repeated.isEmpty():
+        rest = rest.union(printed.join(repeated, row, "left_semi").dropDuplicates(row))
+    return rest.select(*[f"`{c}`" for c in docs.columns if c != HELD_LINES])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,3 +28,11 @@ def test_a_shared_line_outlives_near_duplicates_of_its_holder(spark, copy):
     kept = corpus_pipeline.drop_near_duplicates(spark, without_lines, "")
     assert kept.columns == docs.columns
     assert {r.doc_id: LINE in r.text for r in kept.collect()} == {i: i == 15 for i in range(10, 16)}
+
+
+def test_near_duplicates_are_dropped_by_row(spark):
+    one, two, three = body("a"), body("b"), body("c")
+    rows = [(1, one), (1, one), (1, f"{one} more"), (1, two), (2, two), (2, three), (None, three), (None, three)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], SCHEMA).repartition(3)
+    kept = [(r.doc_id, r.text[0]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(1, "a"), (2, "b"), (2, "c"), (None, "c"), (None, "c")]

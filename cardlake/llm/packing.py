@@ -4,7 +4,7 @@ Each document becomes token ids and an end mark, and is cut only where it is
 longer than the largest context.  Pieces are routed to the smallest context
 tier that holds them.  The largest tier is packed first; each shorter tier
 then fills the gaps of the longer windows, best fit first, before it opens
-windows of its own, so that hardly any padding is left.  Pieces are dealt to
+windows of its own size, so that hardly any padding is left.  Pieces are dealt to
 groups of bounded size that pack independently, and the sequences of a group
 are dealt to training steps of similar attention cost.
 """
@@ -107,12 +107,16 @@ def document_pieces(documents: DataFrame, tokenizer: str, id_col: str = "doc_id"
     return documents.select(F.col(id_col).alias("id"), F.explode(cut(text_col)).alias("p")).select("id", "p.*")
 
 
-def pack_windows(lengths: np.ndarray, tiers: tuple[int, ...] = TIERS) -> tuple[np.ndarray, np.ndarray]:
-    """Window and offset of each piece; longer tiers first, each piece in the fullest window that has room."""
+def pack_windows(lengths: np.ndarray, tiers: tuple[int, ...] = TIERS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Window and offset of each piece, and the size of each window.
+
+    Longer tiers come first, each piece in the window with the least room that
+    holds it.  A piece that fits nowhere opens a window of its tier's size.
+    """
     context = tiers[-1]
     window, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     by_room: list[list[int]] = [[] for _ in range(context + 1)]
-    rooms, opened = 0, 0  # bit r of rooms: some window has room for r ids
+    rooms, sizes = 0, []  # bit r of rooms: some window has room for r ids
     tier = np.searchsorted(tiers, lengths)
     for i in np.lexsort((np.arange(len(lengths)), -lengths, -tier)).tolist():
         length = int(lengths[i])
@@ -123,12 +127,13 @@ def pack_windows(lengths: np.ndarray, tiers: tuple[int, ...] = TIERS) -> tuple[n
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            room, at, opened = context, opened, opened + 1
-        window[i], offset[i] = at, context - room
+            room, at = tiers[tier[i]], len(sizes)
+            sizes.append(room)
+        window[i], offset[i] = at, sizes[at] - room
         if room > length:
             by_room[room - length].append(at)
             rooms |= 1 << (room - length)
-    return window, offset
+    return window, offset, np.array(sizes, np.int64)
 
 
 def step_of_windows(costs: np.ndarray, per_step: int = STEP_SEQUENCES) -> np.ndarray:
@@ -143,7 +148,7 @@ def step_of_windows(costs: np.ndarray, per_step: int = STEP_SEQUENCES) -> np.nda
 def packed_sequences(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, start, length, ids_crc32, doc_tokens, sequence_id, offset, tier, step): where each piece lies.
 
-    Repeated rows are packed as documents of their own.  An empty table gives
+    ``tier`` is the size of the sequence.  Repeated rows are packed as documents of their own.  An empty table gives
     an empty result.
     """
     shared_dir(documents.sparkSession)
@@ -153,11 +158,11 @@ def packed_sequences(documents: DataFrame, tokenizer: str, id_col: str = "doc_id
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         lengths = group["length"].to_numpy()
-        window, offset = pack_windows(lengths)
+        window, offset, sizes = pack_windows(lengths)
         step = step_of_windows(np.bincount(window, weights=lengths.astype(float) ** 2))
         first = group["group"].to_numpy() << 24
         return group.drop(columns="group").assign(
-            sequence_id=first + window, offset=offset, tier=np.array(TIERS)[np.searchsorted(TIERS, lengths)], step=first + step[window]
+            sequence_id=first + window, offset=offset, tier=sizes[window], step=first + step[window]
         )
 
     id_type = dict(pieces.dtypes)["id"]

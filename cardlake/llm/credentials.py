@@ -24,11 +24,8 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_DIGITS = re.compile(r"[0-9]+")
-_BEFORE = re.compile(r"[A-Za-z0-9+/_.=-]*\Z")
-_AFTER = re.compile(r"[A-Za-z0-9+/_.=-]*")
 MIN_VALUE = 12
-MIN_CANDIDATE = 16
+_RUN = re.compile(rf"[A-Za-z0-9+/_.=-]{{{MIN_VALUE},}}")
 # Labelled values of each kind that an automaton learns from.
 LEARNED_VALUES = 400
 # Share of the labelled values that may be less likely than the least likely find.
@@ -48,17 +45,14 @@ def pattern_finds(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def candidates(text: str, taken: list[tuple[str, int, int, str]]) -> Iterator[tuple[str, int, int, str]]:
-    """Other runs of at least 16 credential characters with a digit among them, as kind ``candidate``."""
-    end = 0
-    for m in _DIGITS.finditer(text):
-        if m.start() < end:
-            continue
-        start = m.start()
-        while start > end and _AFTER.fullmatch(text, start - 1, start) and text[start - 1 : start]:
-            start -= 1
-        end = _AFTER.match(text, m.end()).end()
-        if end - start >= MIN_CANDIDATE and not any(a < end and start < b for _, a, b, _ in taken):
-            yield "candidate", start, end, text[start:end]
+    """Other runs of at least 12 credential characters, as kind ``candidate``; ``taken`` is ordered by start."""
+    at, reach = 0, 0
+    for m in _RUN.finditer(text):
+        while at < len(taken) and taken[at][1] < m.end():
+            reach = max(reach, taken[at][2])
+            at += 1
+        if reach <= m.start():
+            yield "candidate", m.start(), m.end(), m[0]
 
 
 def _symbol(c: str) -> tuple[str, int]:

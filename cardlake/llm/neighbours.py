@@ -4,8 +4,8 @@ A bounded sample of the vectors is linked to a neighbour graph, which is cut
 into balanced parts with few links between them.  A softmax classifier learns
 in which parts a vector's neighbours lie.  Every row is indexed under its most
 probable part; a query visits several of the most probable ones, as many as
-held-out vectors of the sample need for the wanted recall, and ranks all their
-rows exactly.  Parts are searched in blocks of bounded size, so a part that
+held-out vectors of the sample need for the wanted recall and at least enough
+to hold all the neighbours asked for, and ranks all their rows exactly.  Parts are searched in blocks of bounded size, so a part that
 holds a third of all rows is many tasks.
 """
 
@@ -40,6 +40,12 @@ class Partitions:
         """The ``n`` most probable parts of each vector, most probable first."""
         return np.argsort(-(vectors @ self.weights), axis=1, kind="stable")[:, :n]
 
+    def visited(self, vectors: np.ndarray, held: np.ndarray, least: int) -> list[np.ndarray]:
+        """The parts that each vector visits: ``probes``, or more until they have ``least`` rows, with ``held`` rows in each part."""
+        order = self.ranked(vectors, len(held))
+        enough = (np.cumsum(held[order], axis=1) < least).sum(axis=1) + 1
+        return [parts[: max(self.probes, n)] for parts, n in zip(order.astype(np.int32), enough, strict=True)]
+
 
 def balanced_parts(links: np.ndarray, parts: int, seed: int = 3) -> np.ndarray:
     """Part of each node of a neighbour graph (nodes x links), with sizes within a tenth of each other.
@@ -145,18 +151,28 @@ def nearest_neighbours(
     parts = min(128, 1 << max(1, round(math.log2(max(4, n) ** 0.5 / 8)))) if n >= 1000 else 1
     model = learn_partitions(sample, parts, neighbours, recall)
 
+    @F.pandas_udf("int")
+    def home(vectors: pd.Series) -> pd.Series:
+        return pd.Series(model.ranked(matrix(vectors), 1)[:, 0].astype(np.int32))
+
+    placed = rows.withColumn("part", home("vector")).withColumn("query", F.coalesce(is_query, F.lit(False))).checkpoint()
+    held = np.zeros(model.weights.shape[1], np.int64)
+    for r in placed.groupBy("part").count().collect():  # at most 128 rows
+        held[r["part"]] = r["count"]
+
     @F.pandas_udf("array<int>")
     def routes(vectors: pd.Series) -> pd.Series:
-        return pd.Series(list(model.ranked(matrix(vectors), model.probes).astype(np.int32)))
+        # One more than the neighbours, as the query itself is among the rows.
+        return pd.Series(model.visited(matrix(vectors), held, neighbours + 1))
 
-    routed = rows.withColumn("parts", routes("vector")).withColumn("query", F.coalesce(is_query, F.lit(False))).checkpoint()
-    sizes = routed.groupBy(F.col("parts")[0].alias("part")).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    visits = routed.where("query").select(F.explode("parts").alias("part")).groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("turns"))
+    asked = placed.where("query").select("key", "id", "vector", routes("vector").alias("parts")).checkpoint()
+    sizes = placed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    visits = asked.select(F.explode("parts").alias("part")).groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("turns"))
     sizes = F.broadcast(sizes.join(visits, "part"))  # at most 128 rows
     deal = F.xxhash64("key")
-    others = routed.withColumn("part", F.col("parts")[0]).join(sizes, "part").select(
+    others = placed.join(sizes, "part").select(
         "key", "id", "vector", F.lit(False).alias("query"), "part", F.pmod(deal, F.col("blocks")).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("j"))
-    queries = routed.where("query").withColumn("part", F.explode("parts")).join(sizes, "part").select(
+    queries = asked.withColumn("part", F.explode("parts")).join(sizes, "part").select(
         "key", "id", "vector", F.lit(True).alias("query"), "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"), F.pmod(deal, F.col("turns")).cast("int").alias("j"))
     found = others.unionByName(queries).groupBy("part", "i", "j").applyInPandas(lambda block: _search(block, neighbours), "query_key long, query_id long, vec_id long, score double")
     best = W.partitionBy("query_key").orderBy(F.desc("score"), "vec_id")

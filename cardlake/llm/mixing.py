@@ -2,8 +2,8 @@
 
 Each source is cut into 256 blocks by a hash of its documents.  A source's
 target decides how many whole passes it gives and how far a last, partial pass
-goes.  A splitting tree deals the drawn blocks to output shards: every node
-permutes its blocks and halves them, so that each source's share of a half
+goes.  Splitting trees, each over a bounded number of the drawn blocks, deal
+them to output shards: every node permutes its blocks and halves them, so that each source's share of a half
 follows the multivariate hypergeometric distribution and the quotas add up
 exactly.  Blocks are disjoint; documents are shuffled inside their shard.  All
 draws are hashes of a seed, so reruns agree.
@@ -11,6 +11,8 @@ draws are hashes of a seed, so reruns agree.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -25,6 +27,8 @@ SHARD_LEVELS = 6
 SEED = 17
 # Bits of a document's place in its source that name its block, and its part of a block.
 BLOCK_BITS, PART_BITS = 8, 12
+# Drawn blocks that one splitting tree deals; more of them are dealt by several trees.
+BLOCKS_PER_TREE = 20_000
 # Rows of the block table that a broadcast may hold (about 100 bytes each); beyond it, a shuffled join does the same.
 MAX_BROADCAST_BLOCKS = 200_000
 WORD = r"[^\x20\x09-\x0D]+"
@@ -60,18 +64,26 @@ def _boundary(parts: DataFrame, piece: str) -> DataFrame:
     )
 
 
+def _trees(blocks: DataFrame, seed: int) -> DataFrame:
+    """(tree, node, blocks): the drawn blocks (source, block, turn) in lists of about ``BLOCKS_PER_TREE`` at most, by a hash."""
+    trees = max(1, math.ceil(blocks.count() / BLOCKS_PER_TREE))
+    tree = F.pmod(F.xxhash64(F.lit(seed), "source", "block", "turn"), F.lit(trees))
+    return blocks.groupBy(tree.alias("tree")).agg(F.collect_list(F.struct("source", "block", "turn")).alias("blocks")).select("tree", F.lit(0).alias("node"), "blocks")
+
+
 def _dealt(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
     """(source, block, turn, shard): drawn blocks (source, block, turn) dealt to 2**levels shards by repeated halving.
 
-    The tree starts with one row that lists all drawn blocks, at most 512 a source.
+    Every other tree gives the odd block of a node to the first half, the rest to the second.
     """
-    nodes = blocks.groupBy().agg(F.collect_list(F.struct("source", "block", "turn")).alias("blocks")).select(F.lit(0).alias("node"), "blocks")
+    nodes = _trees(blocks, seed)
     for level in range(levels):
         permuted = f"sort_array(transform(blocks, b -> struct(xxhash64({seed}, {level}, b) AS place, b))).b"
-        halves = "array(slice(blocks, 1, size(blocks) div 2), slice(blocks, size(blocks) div 2 + 1, size(blocks)))"
+        half = "cast((size(blocks) + tree % 2) div 2 as int)"
+        halves = f"array(slice(blocks, 1, {half}), slice(blocks, {half} + 1, size(blocks)))"
         nodes = (
-            nodes.withColumn("blocks", F.expr(permuted)).select("node", F.posexplode(F.expr(halves)).alias("side", "blocks"))
-            .select((F.col("node") * 2 + F.col("side")).alias("node"), "blocks")
+            nodes.withColumn("blocks", F.expr(permuted)).select("tree", "node", F.posexplode(F.expr(halves)).alias("side", "blocks"))
+            .select("tree", (F.col("node") * 2 + F.col("side")).alias("node"), "blocks")
         )
     return nodes.select(F.col("node").alias("shard"), F.explode("blocks").alias("b")).select("b.*", "shard")
 

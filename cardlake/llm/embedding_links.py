@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.vectors import keyed_vectors, matrix
+from cardlake.llm.vectors import keyed_vectors, matrix, unit
 from cardlake.operators.components import linked_components
 
 COSINE = 0.93
@@ -51,9 +51,7 @@ def _join_block(rows: pd.DataFrame, cosine: float) -> Iterator[pd.DataFrame]:
     keys, other_keys, copies = own["key"].to_numpy(), others["key"].to_numpy(), others["copies"].to_numpy()
     if not len(keys) or not len(other_keys):
         return
-    left, right = matrix(own["vector"]), matrix(others["vector"])
-    left /= np.linalg.norm(left, axis=1, keepdims=True)
-    right /= np.linalg.norm(right, axis=1, keepdims=True)
+    left, right = unit(matrix(own["vector"])), unit(matrix(others["vector"]))
     nodes = np.unique(np.concatenate([keys, other_keys]))
     for start in range(0, len(keys), _ROWS_AT_ONCE):
         some = keys[start : start + _ROWS_AT_ONCE]
@@ -86,8 +84,7 @@ def linked_embeddings(
     chosen = different.orderBy(F.xxhash64("vector"), "key").limit(min(MAX_PIVOTS, math.ceil(n / VECTORS_PER_PIVOT))).select("dims", "vector").collect()
     pivots: dict[int, np.ndarray] = {}
     for dims in {r["dims"] for r in chosen}:
-        found = np.unique(np.array([r["vector"] for r in chosen if r["dims"] == dims], np.float64), axis=0)
-        pivots[dims] = found / np.linalg.norm(found, axis=1, keepdims=True)
+        pivots[dims] = unit(np.unique(np.array([r["vector"] for r in chosen if r["dims"] == dims], np.float64), axis=0))
     reach = math.sqrt(2 - 2 * cosine) + 1e-6
 
     @F.pandas_udf("array<int>")
@@ -100,8 +97,7 @@ def linked_embeddings(
                 if p is None:
                     out.append([0])
                     continue
-                v = np.asarray(v, np.float64)
-                near = p @ (v / np.linalg.norm(v))
+                near = p @ unit(np.asarray(v, np.float64)[None])[0]
                 home = int(np.argmax(near))
                 within = near[home] - near <= reach * np.linalg.norm(p - p[home], axis=1)
                 out.append([home, *(int(i) for i in np.nonzero(within)[0] if i != home)])

@@ -20,13 +20,24 @@ def keyed_vectors(embeddings: DataFrame, id_col: str, vector_col: str, *others:
     """(key, id, vector, usable, *others): ``key`` tells rows apart, also repeated ones.
 
     Vectors that are NULL, empty, all zero or hold NULL or non-finite
-    components are not usable.
+    components are not usable.  Floats and doubles stay as they are stored;
+    other numbers become doubles.
     """
     shared_dir(embeddings.sparkSession)
-    rows = embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("vector"), *others).checkpoint()
+    vector = F.col(vector_col)
+    if embeddings.select(vector).dtypes[0][1] not in ("array<float>", "array<double>"):
+        vector = vector.cast("array<double>")
+    rows = embeddings.select(F.col(id_col).alias("id"), vector.alias("vector"), *others).checkpoint()
     return rows.withColumn("key", F.monotonically_increasing_id()).withColumn("usable", F.coalesce(F.expr(USABLE), F.lit(False)))
 
 
 def matrix(vectors: pd.Series) -> np.ndarray:
     """The vectors as rows of a double matrix."""
     return np.array([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.empty((0, 1))
+
+
+def unit(rows: np.ndarray) -> np.ndarray:
+    """The rows of a matrix at length one; a power of two first brings them to where squares neither overflow nor vanish."""
+    _, exponents = np.frexp(np.abs(rows).max(axis=1, keepdims=True))
+    scaled = np.ldexp(rows, -exponents)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -49,3 +49,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/cardlake/{job}/{uuid.uuid4().hex}"
+
+
+# Bytes of whole texts that a Python task takes at once.
+TEXT_BATCH_BYTES = 8 << 20
+
+
+def text_batches(spark: SparkSession) -> None:
+    """Let Python tasks take rows in batches of bounded size, however long their texts are.
+
+    A session that already asks for smaller batches keeps them.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    bound = spark.conf.get(key).lower().removesuffix("b")
+    if not bound.isdigit() or not 0 < int(bound) <= TEXT_BATCH_BYTES:
+        spark.conf.set(key, str(TEXT_BATCH_BYTES))

@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from cardlake.llm.grams import gram_hashes, pieces
+from cardlake.session import text_batches
 
 GRAM = 4
 # Bounds of the model: labelled documents and n-grams learned per language.
 DOCUMENTS_PER_LANGUAGE = 5_000
 GRAMS_PER_LANGUAGE = 20_000
+# Bounds the filters where there are thousands of languages.
+GRAMS_OF_ALL = 20_000_000
 # A language contains an n-gram if it is at least this often in it as in the language that uses it most.
 TYPICAL = 0.2
 UNKNOWN = "und"
@@ -91,14 +94,19 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """Filters from labelled texts; rows without a text or a language are left out.
 
     At most ``DOCUMENTS_PER_LANGUAGE`` documents of each language are read,
-    chosen by a hash of the text, and its most frequent n-grams are kept.
+    chosen by a hash of the text, and its most frequent n-grams are kept, fewer of each
+    when there are more than a thousand languages.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(1000).collect()}
-    if not sizes:
+    text_batches(labelled.sparkSession)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("of"))
+    languages = sizes.count()
+    if not languages:
         return LanguageFilters.build({})
-    limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, DOCUMENTS_PER_LANGUAGE / n))])
-    sample = known.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)) < F.element_at(limits, F.col("lang")))
+    kept = min(GRAMS_PER_LANGUAGE, GRAMS_OF_ALL // languages)
+    # One row per language, as many as the filters have columns.
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20) < DOCUMENTS_PER_LANGUAGE / F.col("of")
+    sample = known.join(F.broadcast(sizes), "lang").where(drawn)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -110,7 +118,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
     counts = sample.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = W.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    frequent = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= GRAMS_PER_LANGUAGE).select("lang", "gram", "n").toPandas()
+    frequent = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= kept).select("lang", "gram", "n").toPandas()
     rate = frequent["n"] / frequent.groupby("lang")["n"].transform("sum")
     typical = frequent[rate >= TYPICAL * rate.groupby(frequent["gram"]).transform("max")]
     return LanguageFilters.build({lang: g.to_numpy(np.int64).view(np.uint64) for lang, g in typical.groupby("lang")["gram"]})

@@ -24,19 +24,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from cardlake.session import run_dir
+from cardlake.session import run_dir, text_batches
 
 END = 2
 # Bytes of a row group and rows of a page at most.
 ROW_GROUP_BYTES, PAGE_ROWS = 32 << 20, 500
-# Words whose ids a worker remembers, about 150 bytes each, and their longest length.
-KNOWN_WORDS, KNOWN_LENGTH = 500_000, 40
+# Documents whose ids a task holds beside their texts.
+ROWS_AT_ONCE = 500
+# Words whose ids a worker remembers, about 150 bytes each; those with signs behind them are remembered up to a smaller number.
+KNOWN_WORDS, KNOWN_FORMS, KNOWN_LENGTH = 500_000, 150_000, 40
 # Western letters and signs that may follow them; the tokenizer codes the two apart.
 _SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!\"#$%&()*+,./:;<=>?@\[\\\]^_`{|}~-]*)")
 _LINES = re.compile(r"\S+(?:\n\S+)+")
 _BLANK_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
+class _Uneven(ValueError):
+    """A text cut at a blank that has further white space beside it."""
+
+
 class _Words(dict):
     """Ids of words, as bytes of 32-bit numbers, by word; ``lead`` is the blank before each, if any."""
 
@@ -46,16 +52,21 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         simple = _SIMPLE.fullmatch(word)
-        if simple and simple[2]:
+        if simple and not simple[2]:
+            ids = self.coder.word(self.lead, word)
+            if len(self) < KNOWN_WORDS and len(word) <= KNOWN_LENGTH:
+                self[word] = ids
+            return ids
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _Uneven
+        if simple:
             ids = self[simple[1]] + self.coder.bare[simple[2]]
-        elif simple:
-            ids = self.coder.word(self.lead + word)
         elif _LINES.fullmatch(word):
             first, *rest = word.split("\n")
-            ids = self[first] + b"".join([self.coder.newline + self.coder.bare[w] for w in rest])
+            return self[first] + b"".join([self.coder.newline + self.coder.bare[w] for w in rest])
         else:
             ids = self.coder.whole(self.lead + word)
-        if len(self) < KNOWN_WORDS and len(word) <= KNOWN_LENGTH:
+        if len(self) < KNOWN_FORMS and len(word) <= KNOWN_LENGTH:
             self[word] = ids
         return ids
 
@@ -82,9 +93,9 @@ class ByteTokenizer:
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def word(self, word: str) -> bytes:
-        named = word.encode().decode("latin-1").translate(self.names)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(named)]).tobytes()
+    def word(self, lead: str, word: str) -> bytes:
+        named = word if word.isascii() else word.encode().decode("latin-1").translate(self.names)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(lead.translate(self.names) + named)]).tobytes()
 
     def ids(self, text: str | None) -> bytes:
         """The same ids as those of the tokenizer; none for a NULL or empty text."""
@@ -92,8 +103,20 @@ class ByteTokenizer:
             return b""
         if any(s in text for s in self.special):
             return self.whole(text)
-        first, *rest = _BLANK_BETWEEN_WORDS.split(text)
-        return self.bare[first] + b"".join([self.after_blank[w] for w in rest])
+        first, *rest = text.split(" ")
+        try:
+            return self.bare[first] + b"".join(map(self.after_blank.__getitem__, rest))
+        except _Uneven:
+            return b"".join(self._runs(text))
+
+    def _runs(self, text: str) -> Iterator[bytes]:
+        lead, known = "", self.bare
+        for run in _BLANK_BETWEEN_WORDS.split(text):
+            try:
+                yield known[run]
+            except _Uneven:
+                yield self.whole(lead + run)
+            lead, known = " ", self.after_blank
 
 
 @lru_cache(1)
@@ -112,6 +135,7 @@ def write_token_files(
     An empty table gives a folder without rows.  ``tokenizer`` is the path of
     a tokenizer file that every executor can read.
     """
+    text_batches(documents.sparkSession)
     order = ["id", "copy"]
     rows = documents.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     # Only ids are sampled for the ranges; texts are coded once, where they are written.
@@ -120,7 +144,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, written = _tokenizer(tokenizer), 0
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
             ids = [coder.ids(text.as_py()) + mark for text in batch.column("text")]
             sizes = np.array([len(i) // 4 for i in ids], np.int64)
             bounds = np.concatenate([[0], np.cumsum(sizes)])

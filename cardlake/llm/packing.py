@@ -4,7 +4,9 @@ Each document becomes token ids and an end mark, and is cut only where it is
 longer than the largest context.  Pieces are routed to the smallest context
 tier that holds them.  The largest tier is packed first; each shorter tier
 then fills the gaps of the longer windows, best fit first, before it opens
-windows of its own size, so that hardly any padding is left.  Pieces are dealt to
+windows of its own size.  Shorter windows that do not end exactly full are
+given up and their pieces packed into the largest ones, so that hardly any
+padding is left.  Pieces are dealt to
 groups of bounded size that pack independently, and the sequences of a group
 are dealt to training steps of similar attention cost.
 """
@@ -24,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.session import shared_dir
+from cardlake.session import shared_dir, text_batches
 
 CONTEXT = 2048
 TIERS = (256, 512, 1024, CONTEXT)
@@ -32,7 +34,7 @@ END = 1
 PIECES_PER_GROUP = 4_000
 STEP_SEQUENCES = 32
 # Lower-case words, and other forms of them, whose ids a worker remembers; about 200 bytes each.
-_KNOWN_WORDS, _KNOWN_FORMS = 400_000, 150_000
+_KNOWN_WORDS, _KNOWN_FORMS = 250_000, 100_000
 # Python splits at these, the tokenizer does not.
 _CONTROLS = "\x1c\x1d\x1e\x1f"
 _BLANKS = re.compile(r"[ \n\t]+")
@@ -104,14 +106,26 @@ def document_pieces(documents: DataFrame, tokenizer: str, id_col: str = "doc_id"
                 out.append([(at, min(context, n - at), crc32(ids[4 * at : 4 * (at + context)]), n) for at in range(0, n, context)])
             yield pd.Series(out)
 
+    text_batches(documents.sparkSession)
     return documents.select(F.col(id_col).alias("id"), F.explode(cut(text_col)).alias("p")).select("id", "p.*")
 
 
 def pack_windows(lengths: np.ndarray, tiers: tuple[int, ...] = TIERS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Window and offset of each piece, and the size of each window.
+    """Window and offset of each piece, and the size of each window; only windows of the largest size have room left."""
+    window, offset, sizes = _best_fit(lengths, tiers)
+    full = np.bincount(window, weights=lengths, minlength=len(sizes)) == sizes
+    loose = np.flatnonzero(~full[window])
+    number = np.cumsum(full) - 1
+    window = number[window]
+    again, offset[loose], more = _best_fit(lengths[loose], tiers[-1:])
+    window[loose] = again + int(full.sum())
+    return window, offset, np.concatenate([sizes[full], more])
 
-    Longer tiers come first, each piece in the window with the least room that
-    holds it.  A piece that fits nowhere opens a window of its tier's size.
+
+def _best_fit(lengths: np.ndarray, tiers: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Longer tiers come first, each piece in the window with the least room that holds it.
+
+    A piece that fits nowhere opens a window of its tier's size.
     """
     context = tiers[-1]
     window, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)

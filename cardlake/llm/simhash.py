@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.components import linked_components
-from cardlake.session import shared_dir
+from cardlake.session import shared_dir, text_batches
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -108,6 +108,7 @@ def near_duplicate_groups(
     table gives an empty result.
     """
     shared_dir(documents.sparkSession)
+    text_batches(documents.sparkSession)
     prints = documents.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words).alias("fp"), *others).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("id").alias("first")).checkpoint()
     parts = linked_components(fingerprint_links(distinct)).checkpoint()

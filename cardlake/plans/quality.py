@@ -117,9 +117,9 @@ def compare_schema(feed: str, schema: T.StructType, contract: list[tuple[str, st
 SCHEMA_CHECK_SCHEMA = "feed string, column_name string, declared_type string, found_type string, status string"
 
 
-def enforce_contract(feed: str, df: DataFrame) -> DataFrame:
+def enforce_contract(feed: str, df: DataFrame, contract: list[tuple[str, str]] = PURCHASE_CONTRACT) -> DataFrame:
     """Return ``df`` when its schema can be loaded under the contract; raise otherwise."""
-    failed = [r for r in compare_schema(feed, df.schema) if r[4] in ("incompatible", "missing")]
+    failed = [r for r in compare_schema(feed, df.schema, contract) if r[4] in ("incompatible", "missing")]
     if failed:
         detail = ", ".join(f"{r[1]} ({r[4]}: {r[3]} for {r[2]})" for r in failed)
         raise ValueError(f"feed {feed} breaks the purchase contract: {detail}")

@@ -91,3 +91,9 @@ def first_arrivals(df: DataFrame, key: str = "purchase_id", order: str = "receiv
     """
     w = Window.partitionBy(key).orderBy(F.col(order).asc())
     return df.withColumn("_arrival", F.row_number().over(w)).where("_arrival = 1").drop("_arrival")
+
+
+def well_dated(normalized: DataFrame, longest_delay_days: int = 365) -> DataFrame:
+    """Purchases dated at most ``longest_delay_days`` before they arrived, and not after."""
+    earliest = F.col("received_at") - F.expr(f"INTERVAL {longest_delay_days * 24} HOURS")
+    return normalized.where((F.col("purchase_date") <= F.col("received_at")) & (F.col("purchase_date") >= earliest))

@@ -5,7 +5,8 @@ group holding a third of the data sorts in one place.  Here the rows are
 range-partitioned on (group, order), so a large group spans many
 partitions; each partition's segment of a group gets its local running sum,
 and a small table of segment totals supplies the offset (the sum of the
-earlier segments of the same group).
+earlier segments of the same group).  The row before each row is found in the
+same way.
 """
 
 from __future__ import annotations
@@ -68,3 +69,24 @@ def running_sum(
 ) -> DataFrame:
     """``running_sums`` for one value column."""
     return running_sums(df, group_cols, order, {out: value}, partitions)
+
+
+def previous_rows(df: DataFrame, group: str, order: Sequence[str], values: Sequence[str], out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: a struct of ``values`` from the row before this one in its group, NULL for the first.
+
+    ``order`` names columns that order each group totally, ascending.
+    ``group`` and the first of ``order`` hold no NULLs.  As above, a large
+    group spans many partitions.  Each passes its last row on to the next, so
+    only one row per partition is shared.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, group, *order).withColumn("_seg", F.spark_partition_id()).checkpoint(eager=True)
+    row = F.struct(*values)
+    local = ranged.withColumn("_local", F.lag(row).over(Window.partitionBy("_seg", group).orderBy(*order)))
+    last = ranged.groupBy("_seg").agg(F.max(F.struct(group, *order, row.alias("_row"))).alias("_last"))
+    segments = ranged.sparkSession.range(n).select(F.col("id").cast("int").alias("_seg")).join(last, "_seg", "left")
+    before = Window.orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    carried = segments.select("_seg", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    joined = local.join(F.broadcast(carried), "_seg", "left")
+    same = F.when(F.col(f"_carried.{group}") == F.col(group), F.col("_carried._row"))
+    return joined.withColumn(out, F.coalesce("_local", same)).drop("_seg", "_local", "_carried")

@@ -169,6 +169,11 @@ normalized AS (
   FROM raw_text
 )"""
 
+# The same for the first arrival of each purchase alone.
+FIRST_ARRIVALS_SQL_CTE = NORMALIZED_SQL_CTE.replace("FROM purchases\n)", """FROM purchases
+  QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY received_at) = 1
+)""", 1)
+
 SILVER_SQL_CTE = NORMALIZED_SQL_CTE + r""",
 bronze AS (
   SELECT n.merchant_id, n.purchase_id, n.card_id, n.purchase_date, n.purchase_amount, n.installments,

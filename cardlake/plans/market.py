@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import buckets, money
 from cardlake.functions.parsing import UNKNOWN_CATEGORY
-from cardlake.operators import measures
+from cardlake.operators import cleaning, measures
 from cardlake.operators.quantiles import exact_quantiles
 from cardlake.operators.ranking import top_k_per_group
 from cardlake.operators.running import running_sums
 from cardlake.plans import gold, layers
+from cardlake.session import shared_dir
 
 
 def category_mix_by_state_from(silver: DataFrame) -> DataFrame:
@@ -70,25 +71,53 @@ def pareto_merchants_from(rows: DataFrame | measures.Totals, share: float = 0.8)
     """Per city, the leading merchants that together make ``share`` of its sales.
 
     Totals stay decimal through the running sum so the cut-off does not
-    depend on summation order.
+    depend on summation order; what decimals cannot hold runs beside them.
     """
     source = rows if isinstance(rows, measures.Totals) else measures.SilverTotals(rows)
     cells = source.totals(["city_id", "merchant_name"])
     totals = cells.where(F.col("city_id").isNotNull() & (F.col(measures.KNOWN) > 0)).select(
-        "city_id", "merchant_name", F.coalesce(F.col(measures.SUM), F.lit(0).cast("decimal(38,6)")).alias("_t")
+        "city_id", "merchant_name", measures.total().alias("total"),
+        F.coalesce(F.col(measures.SUM), F.lit(0).cast("decimal(38,6)")).alias("_t"), F.coalesce(measures.BIG, F.lit(0.0)).alias("_rest"),
     )
-    order = [F.col("_t").desc(), F.col("merchant_name").asc_nulls_last()]
-    ranked = running_sums(totals.withColumn("_one", F.lit(1)), ["city_id"], order, {"_cum": "_t", "position": "_one"})
-    city_totals = totals.groupBy("city_id").agg(F.sum("_t").alias("_city"))
+    order = [F.col("total").desc(), F.col("_t").desc(), F.col("merchant_name").asc_nulls_last()]
+    sums = {"_cum": "_t", "_cum_rest": "_rest", "position": "_one"}
+    ranked = running_sums(totals.withColumn("_one", F.lit(1)), ["city_id"], order, sums)
+    city_totals = totals.groupBy("city_id").agg(F.sum("_t").alias("_city"), F.sum("_rest").alias("_city_rest"))
     ranked = ranked.join(city_totals, "city_id").withColumn("position", F.col("position").cast("int"))
-    cut = F.lit(share).cast("decimal(10,6)")
-    kept = ranked.where((F.col("_city") > 0) & ((F.col("_cum") - F.col("_t")) < F.col("_city") * cut))
+    city = money.joined(F.col("_city"), F.col("_city_rest"))
+    # Decimals decide unless amounts beyond them play a part.
+    exact = (F.col("_cum") - F.col("_t")) < F.col("_city") * F.lit(share).cast("decimal(10,6)")
+    rounded = money.joined(F.col("_cum") - F.col("_t"), F.col("_cum_rest") - F.col("_rest")) < city * share
+    kept = ranked.where((city > 0) & F.when(F.col("_city_rest") == 0, exact).otherwise(rounded))
     return kept.select(
-        "city_id",
-        "merchant_name",
-        F.col("_t").cast("double").alias("total"),
-        "position",
-        (F.col("_cum").cast("double") / F.col("_city").cast("double")).alias("cumulative_share"),
+        "city_id", "merchant_name", "total", "position",
+        (money.joined(F.col("_cum"), F.col("_cum_rest")) / city).alias("cumulative_share"),
+    )
+
+
+def city_sales_drivers_from(purchases: DataFrame) -> DataFrame:
+    """Per city: sales as merchants x purchases per merchant x the mean amount of its category mix x its own price level.
+
+    Purchases are added up per city, category and merchant once; what a
+    category's purchases cost on average over all cities comes from these sums.
+    """
+    rows = purchases.where(F.col("merchant_id").isNotNull() & F.col("purchase_amount").isNotNull())
+    cells = rows.groupBy("city_id", "category", "merchant_id").agg(
+        F.count(F.lit(1)).alias("_n"), *money.both_sums("purchase_amount", "_s")
+    ).checkpoint()
+    usual = cells.groupBy("category").agg((money.joined(F.sum("_s"), F.sum("_s_rest")) / F.sum("_n")).alias("_usual"))
+    mixed = F.sum(F.col("_n") * F.col("_usual"))
+    per_merchant = cells.join(usual, "category").groupBy("city_id", "merchant_id").agg(
+        F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_s_rest").alias("_s_rest"), mixed.alias("_mixed")
+    )
+    cities = per_merchant.groupBy("city_id").agg(
+        money.joined(F.sum("_s"), F.sum("_s_rest")).alias("sales"), F.count(F.lit(1)).alias("merchants"),
+        F.sum("_n").alias("_n"), F.sum("_mixed").alias("_mixed"),
+    )
+    mix = F.col("_mixed") / F.col("_n")
+    return cities.select(
+        "city_id", "sales", "merchants", (F.col("_n") / F.col("merchants")).alias("purchases_per_merchant"), mix.alias("mix_amount"),
+        F.when(mix != 0, F.col("sales") / F.col("_n") / mix).alias("ticket_index"),
     )
 
 
@@ -194,6 +223,12 @@ def pareto_merchants_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return pareto_merchants_from(layers.load_totals(spark, data_dir))
 
 
+def city_sales_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives each city's sales, from every purchase counted once."""
+    shared_dir(spark)
+    return city_sales_drivers_from(cleaning.normalize_purchases(layers.load_first_arrivals(spark, data_dir)))
+
+
 def market_concentration_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concentration of each city and category market among merchants."""
     return market_concentration_from(gold.city_category_shares(layers.load_totals(spark, data_dir)))
@@ -263,6 +298,15 @@ SELECT city_id, merchant_name, CAST(total AS DOUBLE) AS total, CAST(position AS
        CAST(cum AS DOUBLE) / CAST(city_total AS DOUBLE) AS cumulative_share
 FROM ranked WHERE city_total > 0 AND cum - total < city_total * 0.8"""
 
+CITY_SALES_DRIVERS_SQL = "WITH " + layers.FIRST_ARRIVALS_SQL_CTE + """,
+rows_ AS (SELECT * FROM normalized WHERE merchant_id IS NOT NULL AND purchase_amount IS NOT NULL),
+usual AS (SELECT category, avg(purchase_amount) AS usual FROM rows_ GROUP BY category),
+cities AS (
+  SELECT city_id, sum(purchase_amount) AS sales, count(DISTINCT merchant_id) AS merchants, count(*) AS n, avg(usual) AS mix_amount
+  FROM rows_ JOIN usual USING (category) GROUP BY city_id)
+SELECT city_id, sales, merchants, n / merchants AS purchases_per_merchant, mix_amount,
+       CASE WHEN mix_amount <> 0 THEN sales / n / mix_amount END AS ticket_index FROM cities"""
+
 MARKET_CONCENTRATION_CITY_CATEGORY_SQL = _SILVER + "," + gold._SHARES + """
 SELECT city_id, category, SUM(tx_count) AS purchases, COUNT(*) AS merchants,
        SUM(tx_count * tx_count) / (SUM(tx_count) * SUM(tx_count)) AS hhi,

@@ -11,19 +11,19 @@ from cardlake.operators.ranking import top_k_per_group
 from cardlake.plans import gold, layers
 
 
-def popular_merchant_cities_from(shares: DataFrame, n: int = 10) -> DataFrame:
+def popular_merchant_cities_from(cells: DataFrame, n: int = 10) -> DataFrame:
     """Purchase counts per city of the ``n`` merchant names with most purchases.
 
     The leaders are at most ``n`` names, so the semi-join broadcasts a list
     whose size is bounded by the parameter, not by the data.
     """
     popularity = (
-        shares.where(F.col("merchant_name").isNotNull())
+        cells.where(F.col("merchant_name").isNotNull())
         .groupBy("merchant_name")
         .agg(F.sum("tx_count").alias("_popularity"))
     )
     leaders = popularity.orderBy(F.col("_popularity").desc(), F.col("merchant_name").asc()).limit(n)
-    rows = shares.join(F.broadcast(leaders.select("merchant_name")), on="merchant_name", how="left_semi")
+    rows = cells.join(F.broadcast(leaders.select("merchant_name")), on="merchant_name", how="left_semi")
     return rows.groupBy("city_id").agg(
         F.countDistinct("merchant_name").alias("merchant_count"),
         F.sum("tx_count").alias("tx_count"),
@@ -114,7 +114,7 @@ def opening_hours_by_city_from(silver: DataFrame, coverage: float = 0.8) -> Data
 
 def popular_merchant_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the ten most popular merchant names trade."""
-    return popular_merchant_cities_from(gold.city_category_shares(layers.load_totals(spark, data_dir)))
+    return popular_merchant_cities_from(gold.category_city_cells(layers.load_totals(spark, data_dir)))
 
 
 def city_category_association(spark: SparkSession, data_dir: str) -> DataFrame:

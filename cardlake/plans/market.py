@@ -13,6 +13,7 @@ from cardlake.operators.ranking import top_k_per_group
 from cardlake.operators.running import running_sums
 from cardlake.plans import gold, layers
 from cardlake.session import shared_dir
+from cardlake.sources import tables
 
 
 def category_mix_by_state_from(silver: DataFrame) -> DataFrame:
@@ -29,12 +30,13 @@ def category_mix_by_state_from(silver: DataFrame) -> DataFrame:
 
 
 def sales_rollup_from(silver: DataFrame) -> DataFrame:
-    """Sales per (city, category) with city subtotals and a grand total, told apart by ``level``."""
-    rolled = silver.rollup("city_id", "category").agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("purchases"),
-        money.exact_sum("purchase_amount").alias("sales"),
-    )
+    """Sales per (city, category) with city subtotals and a grand total, told apart by ``level``.
+
+    Purchases are added up per city and category once; the levels above come from these sums.
+    """
+    cells = silver.groupBy("city_id", "category").agg(*measures.partial_measures())
+    merged = cells.rollup("city_id", "category").agg(F.grouping_id().alias("_gid"), *measures.merged_measures())
+    rolled = merged.withColumns({"purchases": F.coalesce(measures.N, F.lit(0)), "sales": measures.total()})
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
     return rolled.select("city_id", "category", level.alias("level"), "purchases", "sales")
 
@@ -50,14 +52,22 @@ def installment_profile_from(silver: DataFrame) -> DataFrame:
     )
 
 
-def refund_share_from(silver: DataFrame) -> DataFrame:
-    """Per merchant name: refunds (negative amounts), what they take back and their share."""
+def refund_share_from(purchases: DataFrame, merchants: DataFrame, *, broadcast_names: bool = False) -> DataFrame:
+    """Per merchant name: refunds (negative amounts), what they take back and their share.
+
+    Purchases are added up per merchant id before ids are named.
+    """
     refund = F.col("purchase_amount") < 0
-    return silver.groupBy("merchant_name").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.count(F.when(refund, 1)).alias("refunds"),
-        F.coalesce(money.exact_sum(F.when(refund, F.col("purchase_amount"))), F.lit(0.0)).alias("refund_amount"),
-        (F.count(F.when(refund, 1)) / F.count(F.lit(1))).alias("refund_share"),
+    per_id = purchases.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(refund, 1)).alias("_refunds"),
+        *money.both_sums(F.when(refund, F.col("purchase_amount")), "_s"),
+    )
+    named = cleaning.attach_merchant_names(per_id, merchants, broadcast_names=broadcast_names)
+    return named.groupBy("merchant_name").agg(
+        F.sum("_n").alias("purchases"),
+        F.sum("_refunds").alias("refunds"),
+        money.joined(F.sum("_s"), F.sum("_s_rest")).alias("refund_amount"),
+        (F.sum("_refunds") / F.sum("_n")).alias("refund_share"),
     )
 
 
@@ -210,7 +220,9 @@ def installment_profile_by_category(spark: SparkSession, data_dir: str) -> DataF
 
 def refund_share_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund counts, amounts and shares per merchant name."""
-    return refund_share_from(layers.load_silver(spark, data_dir))
+    merchants = tables.read_merchants(spark, tables.table_path(data_dir, tables.MERCHANTS))
+    fits = layers.merchant_list_fits(spark, merchants)
+    return refund_share_from(layers.load_normalized(spark, data_dir), merchants, broadcast_names=fits)
 
 
 def median_amount_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +243,7 @@ def city_sales_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_concentration_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concentration of each city and category market among merchants."""
-    return market_concentration_from(gold.city_category_shares(layers.load_totals(spark, data_dir)))
+    return market_concentration_from(gold.category_city_cells(layers.load_totals(spark, data_dir)))
 
 
 def city_share_of_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from cardlake.functions.parsing import WHITESPACE
 from cardlake.operators import cleaning
 from cardlake.operators.quantiles import exact_quantiles
 from cardlake.plans import layers
-from cardlake.session import use_utc
+from cardlake.session import shared_dir, use_utc
 from cardlake.sources import tables
 
 # Canonical categories a purchase can be labelled with.
@@ -66,7 +66,8 @@ def merchant_features(purchases: DataFrame) -> DataFrame:
 
 def merchant_segments_from(purchases: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """K-means segments of merchants over standardized sales-pattern features."""
-    features = merchant_features(purchases)
+    shared_dir(purchases.sparkSession)
+    features = merchant_features(purchases).checkpoint()
     inputs = ["f_volume", "f_ticket"] + [f"f_block{b}" for b in range(DAY_BLOCKS)] + [f"f_cat{c}" for c in CATEGORIES]
     pipeline = Pipeline(
         stages=[
@@ -108,7 +109,8 @@ def forecast_from(monthly: DataFrame, horizon: int = 6, history_months: int | No
     peak; trend: the city's last-12 over previous-12 month ratio, bounded to
     [0.5, 2] and spread over the year.  forecast = level * index * trend^(h/12).
     """
-    m = monthly.withColumn("_m", buckets.month_index("year_month"))
+    shared_dir(monthly.sparkSession)
+    m = monthly.withColumn("_m", buckets.month_index("year_month")).checkpoint()
     last = m.agg(F.max("_m")).first()[0] if as_of is None else m.select(buckets.month_index(F.lit(as_of))).first()[0]
     if last is None:
         return monthly.sparkSession.createDataFrame(

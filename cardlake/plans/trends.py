@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import buckets, money
 from cardlake.functions.parsing import UNKNOWN_CATEGORY
 from cardlake.plans import gold, layers
-from cardlake.session import use_utc
+from cardlake.session import shared_dir, use_utc
 from cardlake.sources import tables
 
 _HOUR_MICROS = 3600 * 1_000_000
@@ -114,10 +114,11 @@ def activity_span_from(normalized: DataFrame) -> DataFrame:
 
 def dormant_from(normalized: DataFrame, days: int = 90) -> DataFrame:
     """Merchants whose latest purchase is more than ``days`` before the latest purchase in the data."""
+    shared_dir(normalized.sparkSession)
     rows = normalized.where(F.col("merchant_id").isNotNull() & F.col("purchase_date").isNotNull())
     per_merchant = rows.groupBy("merchant_id").agg(
         F.max("purchase_date").alias("last_purchase"), F.count(F.lit(1)).alias("purchases")
-    )
+    ).checkpoint()
     latest = per_merchant.agg(F.max("last_purchase")).first()[0]
     if latest is None:
         return per_merchant.where(F.lit(False))

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from cardlake.plans import gold, layers, trends
+from cardlake.plans import customers, gold, layers, market, models, trends
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +57,15 @@ def test_filters_reach_the_scan(spark, data_dir):
     df = layers.load_normalized(spark, data_dir).where("city_id = 17")
     plan = final_plan(df)
     assert "PushedFilters: [IsNotNull(city_id), EqualTo(city_id,17)]" in plan
+
+
+@pytest.mark.parametrize("query", [trends.dormant_merchants, models.merchant_segments, models.forecast_city_monthly_sales, customers.market_entry_outcomes])
+def test_purchases_are_not_scanned_again_for_the_result(spark, data_root, query):
+    plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
+
+
+def test_refunds_are_added_up_before_merchants_are_named(spark, data_root):
+    plan = market.refund_share_by_merchant(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    join = plan.index("Join")
+    assert "Aggregate [merchant_id" in plan[join:]

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions import buckets
+from cardlake.functions import buckets, money
+from cardlake.operators import cleaning
 from cardlake.operators.hours import opening_window
 from cardlake.operators.ranking import top_k_per_group
 from cardlake.plans import gold, layers
+from cardlake.session import shared_dir
 
 
 def popular_merchant_cities_from(cells: DataFrame, n: int = 10) -> DataFrame:
@@ -110,6 +112,48 @@ def opening_hours_by_city_from(silver: DataFrame, coverage: float = 0.8) -> Data
     return opening_window(counts, ["city_id"], "_h", "_n", coverage)
 
 
+def city_advice_backtest_from(purchases: DataFrame, k: int = 5, history_months: int = 12, horizon_months: int = 6) -> DataFrame:
+    """How the ``k`` best-selling cities of each month's past did in the ``horizon_months`` from that month on.
+
+    Months with less than ``history_months`` before them or an unfinished
+    horizon give no advice.  Purchases are read once, into sums per city,
+    merchant and month; all else works on these.  A city without sales ranks
+    with 0, and only cities that have traded by then are ranked.
+    """
+    shared_dir(purchases.sparkSession)
+    month = (F.year("purchase_date") * 12 + F.month("purchase_date") - 1).alias("_month")
+    rows = cleaning.well_dated(purchases).where(F.col("city_id") != -1)
+    cells = rows.groupBy("city_id", "merchant_id", month).agg(*money.both_sums("purchase_amount", "_sales")).checkpoint()
+    monthly = cells.groupBy("city_id", "_month").agg(F.sum("_sales").alias("_sales"), F.sum("_sales_rest").alias("_sales_rest"))
+    first, last = cells.agg(F.min("_month"), F.max("_month")).first()
+
+    # Every month from which a city's first purchase can be seen, whether or not it sold anything then.
+    listed = F.sequence(F.min("_month") - (horizon_months - 1), F.lit(last))
+    calendar = monthly.groupBy("city_id").agg(F.min("_month").alias("_first"), listed.alias("_months"))
+    calendar = calendar.select("city_id", "_first", F.explode("_months").alias("_month")).join(monthly, ["city_id", "_month"], "left")
+    order = Window.partitionBy("city_id").orderBy("_month")
+    sales = lambda span: money.joined(F.sum("_sales").over(span), F.sum("_sales_rest").over(span))
+    scored = calendar.select(
+        "city_id", "_first", "_month",
+        sales(order.rangeBetween(Window.unboundedPreceding, -1)).alias("_past_sales"),
+        sales(order.rangeBetween(0, horizon_months - 1)).alias("next_sales"),
+    ).where((F.col("_month") >= F.lit(first) + history_months) & (F.col("_month") <= F.lit(last) - (horizon_months - 1)))
+    place = F.row_number().over(Window.partitionBy("_month").orderBy(F.col("next_sales").desc(), "city_id"))
+    ranked = scored.withColumn("next_rank", place).where(F.col("_first") < F.col("_month"))
+    advised = top_k_per_group(ranked, ["_month"], [F.col("_past_sales").desc(), F.col("city_id").asc()], k).checkpoint()
+
+    # A merchant trading in a month counts for each advice whose horizon holds that month.
+    advice_months = F.explode(F.sequence(F.col("_month") - (horizon_months - 1), F.col("_month"))).alias("_month")
+    traders = cells.where(F.col("merchant_id").isNotNull()).select("city_id", "merchant_id", advice_months)
+    traders = traders.join(advised.select("city_id", "_month"), ["city_id", "_month"], "left_semi").distinct()
+    merchants = traders.groupBy("city_id", "_month").agg(F.count("*").alias("_merchants"))
+    year, month_of_year = F.floor(F.col("_month") / 12).cast("int"), F.col("_month") % 12 + 1
+    return advised.join(merchants, ["city_id", "_month"], "left").select(
+        F.format_string("%04d-%02d", year, month_of_year).alias("advice_month"), "city_id", "rank", "next_sales", "next_rank",
+        (F.col("next_sales") / F.col("_merchants")).alias("next_sales_per_merchant"),
+    )
+
+
 # Jobs --------------------------------------------------------------------
 
 def popular_merchant_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +186,10 @@ def opening_hours_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return opening_hours_by_city_from(layers.load_sales(spark, data_dir))
 
 
+def backtest_city_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the five best-selling cities of the past went on to sell, month by month."""
+    return city_advice_backtest_from(cleaning.normalize_purchases(layers.load_first_arrivals(spark, data_dir)))
+
 
 # Reference SQL (DuckDB dialect) ---------------------------------------------
 
@@ -207,3 +255,20 @@ hourly AS (
 totals AS (SELECT g, SUM(n) AS total FROM hourly GROUP BY g),""" + _WINDOW_SEARCH + """
 SELECT CAST(start AS INTEGER) AS open_hour, CAST((start + len) % 24 AS INTEGER) AS close_hour, cnt / total AS share
 FROM best"""
+
+BACKTEST_CITY_ADVICE_SQL = "WITH " + layers.FIRST_ARRIVALS_SQL_CTE + """,
+dated AS (
+  SELECT city_id, merchant_id, purchase_amount AS amount, date_trunc('month', purchase_date) AS month FROM normalized
+  WHERE city_id <> -1 AND purchase_date <= received_at AND purchase_date >= received_at - INTERVAL 8760 HOURS),
+months AS (
+  SELECT unnest(generate_series(min(month) + INTERVAL 12 MONTHS, max(month) - INTERVAL 5 MONTHS, INTERVAL 1 MONTH)) AS m FROM dated),
+sales AS (
+  SELECT m, city_id, bool_or(month < m) AS seen,
+         COALESCE(sum(amount) FILTER (WHERE month < m), 0) AS past,
+         COALESCE(sum(amount) FILTER (WHERE month >= m), 0) AS next_sales,
+         count(DISTINCT merchant_id) FILTER (WHERE month >= m) AS merchants
+  FROM months JOIN dated ON month < m + INTERVAL 6 MONTHS GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY m ORDER BY next_sales DESC, city_id) AS next_rank FROM sales)
+SELECT strftime(m, '%Y-%m') AS advice_month, city_id, row_number() OVER (PARTITION BY m ORDER BY past DESC, city_id) AS rank,
+       next_sales, next_rank, next_sales / nullif(merchants, 0) AS next_sales_per_merchant
+FROM placed WHERE seen QUALIFY rank <= 5"""

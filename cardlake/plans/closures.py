@@ -1,16 +1,21 @@
-"""When merchants were closed, and which of one city were closed at the same time."""
+"""When merchants were closed, which of one city were closed together, and who won their customers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.plans import curation
-from cardlake.session import use_utc
+from cardlake.functions import money
+from cardlake.operators import cleaning
+from cardlake.operators.running import running_sums
+from cardlake.plans import curation, layers
+from cardlake.session import shared_dir, use_utc
 from cardlake.sources import tables
 
 # Closures are compared within stretches of this many days.
 STRETCH_DAYS = 30
+# Tasks that share the merchants of one card.
+CARD_PARTS = 8
 
 
 def closures_from(history: DataFrame) -> DataFrame:
@@ -52,6 +57,43 @@ def closed_together_from(closures: DataFrame, cities: DataFrame, stretch_days: i
     )
 
 
+def customers_won_from(closures: DataFrame, purchases: DataFrame, card_parts: int = CARD_PARTS) -> DataFrame:
+    """The merchants that won a closed merchant's customers meanwhile, and what these spent there.
+
+    A card is won where its first purchase falls into the closure, so one row
+    per card and merchant decides it.  These rows meet by card, and a busy
+    card's are dealt over ``card_parts`` tasks.  What a won card spent until
+    the merchant reopened is a running sum, read off at that instant; the sums
+    are spread over many tasks however often a card pays at one merchant.
+    """
+    shared_dir(purchases.sparkSession)
+    pair = ["card_id", "merchant_id"]
+    rows = cleaning.well_dated(purchases).where(F.col("card_id").isNotNull() & F.col("merchant_id").isNotNull())
+    spent = rows.groupBy(*pair, F.col("purchase_date").alias("_at")).agg(*money.both_sums("purchase_amount", "_sales")).checkpoint()
+    visits = spent.groupBy(*pair).agg(F.min("_at").alias("_first"))
+
+    part = F.pmod(F.xxhash64("merchant_id"), F.lit(card_parts)).cast("int").alias("_part")
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(card_parts - 1))).alias("_part")
+    lost = visits.join(closures, "merchant_id").where(F.col("_first") < F.col("closed_from"))
+    lost = lost.select("merchant_id", "closed_from", "closed_to", "card_id", every_part)
+    met = visits.select(F.col("merchant_id").alias("other_merchant_id"), F.col("_first"), "card_id", part)
+    during = (F.col("_first") >= F.col("closed_from")) & (F.col("closed_to").isNull() | (F.col("_first") < F.col("closed_to")))
+    won = lost.join(met, ["card_id", "_part"]).where(during & (F.col("merchant_id") != F.col("other_merchant_id"))).drop("_part", "_first").checkpoint()
+
+    # Reopenings come before purchases of the same instant; closures without end come last.
+    ends = won.select("card_id", F.col("other_merchant_id").alias("merchant_id"), F.col("closed_to").alias("_at")).distinct()
+    nothing = {"_sales": F.lit(0).cast(spent.schema["_sales"].dataType), "_sales_rest": F.lit(0.0)}
+    line = spent.withColumns({c: F.coalesce(c, zero) for c, zero in nothing.items()}).withColumn("_end", F.lit(False))
+    line = line.unionByName(ends.withColumns(nothing).withColumn("_end", F.lit(True)))
+    order = [F.col("_at").asc_nulls_last(), F.col("_end").desc()]
+    summed = running_sums(line, pair, order, {"_until": "_sales", "_until_rest": "_sales_rest"}).where("_end")
+    sums = summed.select("card_id", F.col("merchant_id").alias("_other"), F.col("_at").alias("_to"), "_until", "_until_rest")
+    same = (won.card_id == sums.card_id) & (won.other_merchant_id == sums._other) & won.closed_to.eqNullSafe(sums._to)
+    return won.join(sums, same).groupBy(won.merchant_id, "closed_from", "other_merchant_id").agg(
+        F.count("*").alias("cards_won"), money.joined(F.sum("_until"), F.sum("_until_rest")).alias("sales_won")
+    )
+
+
 # Jobs --------------------------------------------------------------------
 
 def merchants_closed_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +102,10 @@ def merchants_closed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     merchants = tables.read_merchants(spark, tables.table_path(data_dir, tables.MERCHANTS))
     cities = merchants.where("city_id IS NOT NULL").select("merchant_id", "city_id").distinct()
     return closed_together_from(closures_from(curation.merchant_dimension_history(spark, data_dir)), cities)
+
+
+def customers_won_after_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the customers of closed merchants went while these were closed."""
+    use_utc(spark)
+    purchases = cleaning.normalize_purchases(layers.load_first_arrivals(spark, data_dir))
+    return customers_won_from(closures_from(curation.merchant_dimension_history(spark, data_dir)), purchases)

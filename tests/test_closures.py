@@ -4,7 +4,10 @@ import datetime as dt
 import itertools
 import random
 
-from cardlake.plans import closures, curation
+import pytest
+
+from cardlake.operators import cleaning
+from cardlake.plans import closures, curation, layers
 from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2017, 1, 1)
@@ -51,3 +54,47 @@ def test_given_tables(spark, data_root):
     for r in spark.read.parquet(f"{data}/merchants.parquet").where("city_id IS NOT NULL").collect():
         cities.setdefault(r.merchant_id, set()).add(r.city_id)
     assert_same_rows(closures.merchants_closed_together(spark, data).collect(), overlapping(found, cities))
+
+
+def winners(found, purchases):
+    """Replays every closure: (card, merchant, time, amount) rows against (merchant, from, to)."""
+    visits = {}
+    for card, merchant, at, amount in purchases:
+        visits.setdefault(card, {}).setdefault(merchant, []).append((at, amount or 0.0))
+    sums = {}
+    for merchant, start, end in found:
+        for shops in visits.values():
+            if not any(at < start for at, _ in shops.get(merchant, [])):
+                continue
+            for other, rows in shops.items():
+                meanwhile = [amount for at, amount in rows if start <= at < (end or END)]
+                if other != merchant and meanwhile and not any(at < start for at, _ in rows):
+                    cards, sales = sums.get((merchant, start, other), (0, 0.0))
+                    sums[merchant, start, other] = cards + 1, sales + sum(meanwhile)
+    return [(*key, *value) for key, value in sums.items()]
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_customers_won_with_a_busy_card_and_equal_instants(spark, parts):
+    draw = random.Random(parts)
+    day = lambda n: T0 + dt.timedelta(days=n)
+    found = [("m0", day(10), day(20)), ("m0", day(30), None), ("m1", day(5), day(20)), ("m2", day(0), day(1)), ("gone", day(3), None)]
+    rows = [
+        ("busy" if draw.random() < 0.4 else f"c{draw.randrange(30)}", f"m{int(draw.paretovariate(0.6)) % 25}", day(draw.randrange(40)), draw.choice([None, 2.5, -1.0, 1e22, 7.25]))
+        for _ in range(800)
+    ]
+    table = spark.createDataFrame(
+        [(i, *r, r[2]) for i, r in enumerate(rows + [(None, "m0", day(1), 1.0), ("c1", None, day(12), 1.0)])],
+        "purchase_id long, card_id string, merchant_id string, purchase_date timestamp, purchase_amount double, received_at timestamp",
+    )
+    closed = spark.createDataFrame(found, "merchant_id string, closed_from timestamp, closed_to timestamp")
+    assert_same_rows(closures.customers_won_from(closed, table, parts).collect(), winners(found, rows))
+    assert closures.customers_won_from(closed, table.limit(0), parts).isEmpty()
+
+
+def test_customers_won_over_the_given_tables(spark, data_root):
+    data = f"{data_root}/odd"
+    found = closures.closures_from(curation.merchant_dimension_history(spark, data)).collect()
+    purchases = cleaning.well_dated(cleaning.normalize_purchases(layers.load_first_arrivals(spark, data)))
+    rows = purchases.where("card_id IS NOT NULL AND merchant_id IS NOT NULL").select("card_id", "merchant_id", "purchase_date", "purchase_amount")
+    assert_same_rows(closures.customers_won_after_closures(spark, data).collect(), winners(found, rows.collect()))

@@ -1,9 +1,11 @@
 """Removing lines that many documents share, decided on hashes instead of text.
 
-Long lines are reduced to a hash with their document and position.  For each
-hash, the first document in order of descending id keeps its lines; it comes
-from partial aggregates, so a line that a third of all documents hold never
-meets in one task.  Every other document gets a sparse bitmap of the lines it
+Long lines are reduced to a hash with their document and position.  The hashes
+are range-partitioned and sorted by hash, descending id and position, so a line
+that a third of all documents hold spans many partitions.  Each partition notes
+where a document first holds a line; the first and last document of a hash in
+each partition settle what happens across borders.  The first document of a
+hash keeps its lines.  Every other one gets a sparse bitmap of the lines it
 loses: one 64-bit word for each 64 lines that lose any.  Text moves once, when
 the bitmaps are applied.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from cardlake.session import shared_dir
 
@@ -26,6 +29,26 @@ def line_key(line: Column) -> Column:
     return F.translate(F.trim(line, F.lit(" \t\n\x0b\x0c\r")), UPPER, LOWER)
 
 
+def shared_lines(ranged: DataFrame, min_documents: int) -> DataFrame:
+    """(part, h1, h2, keeper): lines that enough documents hold, and the largest id among these, for each partition with such a line.
+
+    ``ranged`` has lines (part, h1, h2, id, at) whose partitions ``part``
+    follow each other in the order of hash, descending id and position.
+    """
+    line, place = ["h1", "h2"], ["part", "h1", "h2"]
+    before = F.lag("id").over(W.partitionBy(*place).orderBy(F.desc("id"), "at"))
+    begins = F.col("id").isNotNull() & ~F.col("id").eqNullSafe(before)
+    runs = ranged.withColumn("begins", begins).groupBy(*place).agg(
+        F.count_if("begins").alias("begun"), F.max("id").alias("first"), F.min("id").alias("last")
+    )
+    # A document that goes on from the partition before has begun there.
+    goes_on = F.coalesce(F.col("first") == F.lag("last").over(W.partitionBy(*line).orderBy("part")), F.lit(False))
+    whole = W.partitionBy(*line)
+    counted = runs.withColumn("begun", F.col("begun") - goes_on.cast("int"))
+    counted = counted.withColumns({"n": F.sum("begun").over(whole), "keeper": F.max("first").over(whole)})
+    return counted.where(F.col("n") >= min_documents).select(*place, "keeper")
+
+
 def shared_line_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(id, print, dropped, held): for documents (id, print, text) with shared lines, bits of the lost ones by word of 64.
 
@@ -39,11 +62,8 @@ def shared_line_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS, min_do
         lines.where(F.length("key") >= min_chars)
         .select("id", "print", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")).checkpoint()
     )
-    shared = (
-        held.groupBy("h1", "h2").agg(F.countDistinct("id").alias("n"), F.max("id").alias("keeper"))
-        .where(F.col("n") >= min_documents).select("h1", "h2", "keeper").checkpoint()
-    )
-    found = held.join(shared, ["h1", "h2"]).withColumn("lost", F.expr("id IS NULL OR id != keeper"))
+    ranged = held.repartitionByRange("h1", "h2", F.desc("id"), "at").withColumn("part", F.spark_partition_id()).checkpoint()
+    found = ranged.join(shared_lines(ranged, min_documents), ["part", "h1", "h2"]).withColumn("lost", F.expr("id IS NULL OR id != keeper"))
     words = found.groupBy("id", "print", F.expr("at div 64").alias("word")).agg(
         F.bit_or(F.expr("if(lost, shiftleft(1L, at % 64), 0L)")).alias("bits"), F.collect_set(F.expr("if(lost, NULL, h1)")).alias("held")
     )

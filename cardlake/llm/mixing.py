@@ -1,12 +1,13 @@
 """Mixing document sources to target weights by exact block quotas.
 
-Each source is cut into 256 blocks by a hash of its documents.  A source's
-target decides how many whole passes it gives and how far a last, partial pass
-goes.  Splitting trees, each over a bounded number of the drawn blocks, deal
-them to output shards: every node permutes its blocks and halves them, so that each source's share of a half
-follows the multivariate hypergeometric distribution and the quotas add up
-exactly.  Blocks are disjoint; documents are shuffled inside their shard.  All
-draws are hashes of a seed, so reruns agree.
+Each source is cut into blocks by a hash of its documents, four for each output
+shard.  A source's target decides how many whole passes it gives and how far a
+last, partial pass goes.  Splitting trees, each over a bounded number of the
+drawn blocks, deal them to the shards: every node permutes its blocks and
+halves them, so that each source's share of a half follows the multivariate
+hypergeometric distribution and the quotas add up exactly.  A document is taken
+once for each shard that its block ends in.  Blocks are disjoint; documents are
+shuffled inside their shard.  All draws are hashes of a seed, so reruns agree.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from cardlake.session import shared_dir
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2
-# The tree has this many levels of halving, so 64 shards.
+# Levels of halving in a tree: 64 shards at least, and more where a shard would get more words than this.
 SHARD_LEVELS = 6
+WORDS_PER_SHARD = 20_000_000
 SEED = 17
-# Bits of a document's place in its source that name its block, and its part of a block.
-BLOCK_BITS, PART_BITS = 8, 12
+# Bits of a document's place in its source that name its block, beyond the levels, and its part of a block.
+BLOCK_BITS, PART_BITS = 2, 12
 # Drawn blocks that one splitting tree deals; more of them are dealt by several trees.
 BLOCKS_PER_TREE = 20_000
 # Rows of the block table that a broadcast may hold (about 100 bytes each); beyond it, a shuffled join does the same.
@@ -95,7 +97,13 @@ def _same(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") ->
     return left.join(renamed, on, how).drop(*[f"_{k}" for k in keys])
 
 
-def block_plan(sizes: DataFrame, levels: int = SHARD_LEVELS, seed: int = SEED) -> DataFrame:
+def shard_levels(sizes: DataFrame) -> int:
+    """Levels of halving for a mix of rows (size)."""
+    words = SHARE * (sizes.agg(F.sum("size")).first()[0] or 0)
+    return max(SHARD_LEVELS, math.ceil(math.log2(max(1, words / WORDS_PER_SHARD))))
+
+
+def block_plan(sizes: DataFrame, levels: int, seed: int = SEED) -> DataFrame:
     """What each block gives, from rows (source, size, place) with ``place`` the document's hash in its source.
 
     Returns (source, block, words, target, passes, last, shards): documents
@@ -105,7 +113,7 @@ def block_plan(sizes: DataFrame, levels: int = SHARD_LEVELS, seed: int = SEED) -
     targets = source_targets(sizes).withColumn("passes", F.expr("cast(if(words = 0, 0, floor(target / words)) as int)"))
     targets = targets.withColumn("rest", F.col("target") - F.col("passes") * F.col("words")).checkpoint()
     pieces = sizes.select(
-        "source", "size", "place", _block(F.col("place")).alias("block"), F.shiftright("place", 63 - BLOCK_BITS - PART_BITS).alias("part")
+        "source", "size", "place", _block(F.col("place"), levels).alias("block"), F.shiftright("place", 63 - levels - BLOCK_BITS - PART_BITS).alias("part")
     )
     blocks = pieces.groupBy("source", "block").agg(F.sum("size").alias("size")).checkpoint()
     # Where the last pass ends: first the block, then the part of it, then the document.
@@ -115,14 +123,14 @@ def block_plan(sizes: DataFrame, levels: int = SHARD_LEVELS, seed: int = SEED) -
     # The document in which the words run out is taken if that comes nearer to the target.
     cut = cut.select("source", F.when(F.col("rest") * 2 >= F.col("size"), F.col("place")).otherwise(F.col("place") - 1).alias("last"))
     each = _same(_same(blocks, targets, "source"), cut, "source", how="left").withColumn("last", F.coalesce("last", F.lit(-1))).checkpoint()
-    turns = F.col("passes") + (F.col("block") <= _block(F.col("last"))).cast("int")
+    turns = F.col("passes") + (F.col("block") <= _block(F.col("last"), levels)).cast("int")
     drawn = each.withColumn("turns", turns).where("turns > 0").select("source", "block", F.explode(F.sequence(F.lit(1), "turns")).alias("turn"))
     shards = _dealt(drawn, levels, seed).groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("turn", "shard")))["shard"].alias("shards"))
     return _same(each.drop("size", "rest"), shards, "source", "block", how="left")
 
 
-def _block(place: Column) -> Column:
-    return F.shiftright(place, 63 - BLOCK_BITS)
+def _block(place: Column, levels: int) -> Column:
+    return F.shiftright(place, 63 - levels - BLOCK_BITS)
 
 
 def _places(documents: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
@@ -141,14 +149,16 @@ def mixture(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared_dir(documents.sparkSession)
     size = F.regexp_count(F.coalesce(F.col(f"document.{text_col}"), F.lit("")), F.lit(WORD)).cast("long")
     sizes = _places(documents.select(id_col, text_col, source_col), id_col, text_col, source_col, seed).select("id", "source", "place", size.alias("size")).checkpoint()
-    return _taken(sizes.withColumn("block", _block(F.col("place"))), block_plan(sizes, seed=seed)).select(
-        "id", "size", F.col("words").alias("source_size"), "target", "turns", "shards"
+    levels = shard_levels(sizes)
+    return _taken(sizes.withColumn("block", _block(F.col("place"), levels)), block_plan(sizes, levels, seed)).select(
+        "id", "size", F.col("words").alias("source_size"), "target", F.size("shards").alias("turns"), "shards"
     )
 
 
 def _taken(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """The shards that each document is drawn into: those of its block, without the last turn if that stops before it."""
     turns = F.col("passes") + (F.col("place") <= F.col("last")).cast("int")
-    return _same(rows, plan, "source", "block").withColumn("turns", turns).withColumn("shards", F.slice(F.coalesce("shards", F.array().cast("array<int>")), 1, F.col("turns")))
+    return _same(rows, plan, "source", "block").withColumn("shards", F.slice(F.coalesce("shards", F.array().cast("array<int>")), 1, turns))
 
 
 def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED) -> DataFrame:
@@ -156,9 +166,11 @@ def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shared_dir(documents.sparkSession)
     size = F.regexp_count(F.coalesce(F.col(f"document.{text_col}"), F.lit("")), F.lit(WORD)).cast("long")
     rows = _places(documents, id_col, text_col, source_col, seed)
-    plan = block_plan(rows.select("source", "place", size.alias("size")).checkpoint(), seed=seed).checkpoint()
+    sizes = rows.select("source", "place", size.alias("size")).checkpoint()
+    levels = shard_levels(sizes)
+    plan = block_plan(sizes, levels, seed).checkpoint()
     plan = F.broadcast(plan) if plan.count() <= MAX_BROADCAST_BLOCKS else plan
-    dealt = _taken(rows.withColumn("block", _block(F.col("place"))), plan).select("document", "place", F.posexplode("shards").alias("turn", "shard"))
+    dealt = _taken(rows.withColumn("block", _block(F.col("place"), levels)), plan).select("document", "place", F.posexplode("shards").alias("turn", "shard"))
     return dealt.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "place", "turn")).select("document.*")
 
 

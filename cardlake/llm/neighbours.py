@@ -140,14 +140,17 @@ def nearest_neighbours(
     """(query_id, rank, vec_id, score): for rows where ``is_query`` holds, the nearest of all other rows found.
 
     ``is_query`` is a condition on column ``id``.  Rows without an id and
-    unusable vectors take no part, nor do vectors whose length differs from
-    the most frequent one.  Repeated rows are vectors of their own.
+    unusable vectors take no part.  Repeated rows are vectors of their own.
+    Only vectors of one length are compared.  Those of the most frequent
+    length are searched by partitions; fewer than 1000 of them form a single
+    one, which makes the search exact.  Each other length is a part of its
+    own and searched exactly.
     """
     rows = keyed_vectors(embeddings, id_col, vector_col).where("usable AND id IS NOT NULL").select("key", "id", "vector")
     lengths = rows.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), "dims").limit(1).collect()
     dims, n = (lengths[0]["dims"], lengths[0]["count"]) if lengths else (0, 0)
-    rows = rows.where(F.size("vector") == dims)
-    sample = matrix(pd.Series([r["vector"] for r in rows.orderBy(F.xxhash64("vector", "key")).limit(SAMPLE).select("vector").collect()], dtype=object))
+    common, others = rows.where(F.size("vector") == dims), rows.where(F.size("vector") != dims)
+    sample = matrix(pd.Series([r["vector"] for r in common.orderBy(F.xxhash64("vector", "key")).limit(SAMPLE).select("vector").collect()], dtype=object))
     parts = min(128, 1 << max(1, round(math.log2(max(4, n) ** 0.5 / 8)))) if n >= 1000 else 1
     model = learn_partitions(sample, parts, neighbours, recall)
 
@@ -155,9 +158,10 @@ def nearest_neighbours(
     def home(vectors: pd.Series) -> pd.Series:
         return pd.Series(model.ranked(matrix(vectors), 1)[:, 0].astype(np.int32))
 
-    placed = rows.withColumn("part", home("vector")).withColumn("query", F.coalesce(is_query, F.lit(False))).checkpoint()
+    placed = common.withColumn("part", home("vector")).unionByName(others.withColumn("part", -F.size("vector")))
+    placed = placed.withColumn("query", F.coalesce(is_query, F.lit(False))).checkpoint()
     held = np.zeros(model.weights.shape[1], np.int64)
-    for r in placed.groupBy("part").count().collect():  # at most 128 rows
+    for r in placed.where("part >= 0").groupBy("part").count().collect():  # at most 128 rows
         held[r["part"]] = r["count"]
 
     @F.pandas_udf("array<int>")
@@ -165,10 +169,11 @@ def nearest_neighbours(
         # One more than the neighbours, as the query itself is among the rows.
         return pd.Series(model.visited(matrix(vectors), held, neighbours + 1))
 
-    asked = placed.where("query").select("key", "id", "vector", routes("vector").alias("parts")).checkpoint()
+    asked = placed.where("query AND part >= 0").select("key", "id", "vector", routes("vector").alias("parts"))
+    asked = asked.unionByName(placed.where("query AND part < 0").select("key", "id", "vector", F.array("part").alias("parts"))).checkpoint()
     sizes = placed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     visits = asked.select(F.explode("parts").alias("part")).groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("turns"))
-    sizes = F.broadcast(sizes.join(visits, "part"))  # at most 128 rows
+    sizes = F.broadcast(sizes.join(visits, "part"))  # at most 128 rows, and one for each further length
     deal = F.xxhash64("key")
     others = placed.join(sizes, "part").select(
         "key", "id", "vector", F.lit(False).alias("query"), "part", F.pmod(deal, F.col("blocks")).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("j"))

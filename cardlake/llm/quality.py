@@ -18,8 +18,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from cardlake.llm.grams import gram_hashes, mixed, pieces
+from cardlake.session import shared_dir
 
 BUCKETS = 1 << 17
 CHARACTER_GRAMS = (3, 5)
@@ -28,6 +30,8 @@ EPOCHS = 4
 RATE = 0.5
 # Labelled texts that a model is fitted on, chosen by a hash of their id.
 TRAINING_TEXTS = 3_000
+# Different features that these texts may have together (8 bytes each); texts beyond are left out of the sample.
+TRAINING_FEATURES = 24_000_000
 GOOD_FROM = 0.3
 
 
@@ -80,12 +84,13 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs:
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """Fit on at most ``TRAINING_TEXTS`` labelled documents.
+    """Fit on at most ``TRAINING_TEXTS`` labelled documents with at most ``TRAINING_FEATURES`` features.
 
     Labels other than 0 and 1 and texts that are NULL are left out.  A
     document with several labels counts as the lowest.  Without any labelled
     text every score is 0.5.
     """
+    shared_dir(documents.sparkSession)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id IS NOT NULL AND label IN (0, 1)")
     chosen = known.groupBy("id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS)
 
@@ -96,7 +101,14 @@ def learn_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
             yield pd.DataFrame({"buckets": [b.astype(np.int32).tobytes() for b, _ in counted], "shares": [(n / max(1, n.sum())).astype(np.float32).tobytes() for _, n in counted]})
 
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("length(text) > 0")
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "label", features("text").alias("f")).select("id", "label", "f.*").orderBy("id", F.hash("buckets")).limit(TRAINING_TEXTS).toPandas()
+    found = texts.join(F.broadcast(chosen), "id").select("id", "label", features("text").alias("f")).select("id", "label", "f.*")
+    found = found.withColumn("print", F.xxhash64("buckets", "shares")).checkpoint()
+    # At most as many rows as texts, without their features, to see which fit.
+    drawn = [F.xxhash64("id"), F.col("id"), F.col("print")]
+    first = found.select("id", "print", (F.length("shares") / 4).alias("features")).distinct().orderBy(*drawn).limit(TRAINING_TEXTS)
+    fitting = first.withColumn("features", F.sum("features").over(W.orderBy(*drawn))).where(F.col("features") <= TRAINING_FEATURES)
+    used = found.join(F.broadcast(fitting.select("id", "print")), ["id", "print"], "left_semi").dropDuplicates(["id", "print"])
+    rows = used.orderBy("id", "print").toPandas()
     features_of = [(np.frombuffer(b, np.int32), np.frombuffer(n, np.float32)) for b, n in zip(rows["buckets"], rows["shares"], strict=True)]
     return fit(features_of, rows["label"].to_numpy(np.int64))
 

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.ranking import top_k_per_group
+from cardlake.operators.running import running_sum
 from cardlake.session import shared_dir
 
 # An item in more sets than this is split over several tasks.
 BUSY_SETS = 1000
 
 
-def _similar(shared: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(set, other, shared, similarity) in both directions from counts for pairs with a < b."""
-    both = shared.select(F.col("a").alias("set"), F.col("b").alias("other"), "shared").unionByName(
-        shared.select(F.col("b").alias("set"), F.col("a").alias("other"), "shared")
-    )
-    other = sizes.select(F.col("set").alias("other"), F.col("size").alias("other_size"))
-    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    return both.join(sizes, "set").join(other, "other").select("set", "other", "shared", similarity.alias("similarity"))
+def _size(code: str) -> Column:
+    return F.shiftright(code, 32)
 
 
-def _top(similar: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(similar, ["set"], [F.col("similarity").desc(), F.col("other").asc()], k)
+def _top(shared: DataFrame, k: int) -> DataFrame:
+    """(set, rank, other, shared, similarity) by code, from counts for pairs (a, b) listed once."""
+    sides = F.array(F.struct(F.col("a").alias("set"), F.col("b").alias("other")), F.struct(F.col("b").alias("set"), F.col("a").alias("other")))
+    similarity = F.col("shared") / (_size("a") + _size("b") - F.col("shared"))
+    both = shared.select(F.explode(sides).alias("_side"), "shared", similarity.alias("similarity")).select("_side.*", "shared", "similarity")
+    return top_k_per_group(both, ["set"], [F.col("similarity").desc(), F.col("other").bitwiseAND(F.lit(0xFFFFFFFF)).asc()], k)
 
 
 def most_similar_sets(members: DataFrame, k: int, busy: int = BUSY_SETS) -> DataFrame:
@@ -31,33 +30,44 @@ def most_similar_sets(members: DataFrame, k: int, busy: int = BUSY_SETS) -> Data
 
     ``members`` holds (set, item) pairs; repeats count once and NULLs not at
     all.  Ties go to the smaller ``other``; a set that shares nothing has no
-    row.  Pairs of sets are counted through the items that they share.  An
-    item of more than ``busy`` sets is dealt to several tasks, and its sets
+    row.  Pairs of sets are counted through the items that they share, where
+    the smaller set is: it receives, per item, the list of larger sets, so no
+    very large set has its pairs in one task.  A set is known by a code, its
+    size above its place in order (32 bits each), which is all that is needed
+    until the names of the result are looked up.
+
+    An item of more than ``busy`` sets is dealt to several tasks, and its sets
     only meet where their sizes allow a similarity as high as what one of
     them already has ``k`` times through its other items.
     """
     shared_dir(members.sparkSession)
     pairs = members.select("set", "item").dropna().distinct().checkpoint()
-    sizes = pairs.groupBy("set").agg(F.count(F.lit(1)).alias("size"))
-    uses = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("uses"))
-    ordinary = pairs.join(uses.where(F.col("uses") <= busy), "item")
-    shared = (
-        ordinary.select("item", F.col("set").alias("a")).join(ordinary.select("item", F.col("set").alias("b")), "item")
-        .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-    )
-    often = uses.where(F.col("uses") > busy)
-    if not often.isEmpty():
+    sizes = pairs.groupBy("set").agg(F.count(F.lit(1)).alias("size")).withColumn("_one", F.lit(1))
+    places = running_sum(sizes, [], [F.col("set")], "_one", "place")
+    codes = places.select("set", F.shiftleft("size", 32).bitwiseOR(F.col("place")).alias("code")).checkpoint()
+    coded = pairs.join(codes, "set").select("item", "code").checkpoint()
+    often = coded.groupBy("item").agg(F.count(F.lit(1)).alias("uses")).where(F.col("uses") > busy).checkpoint()
+    crowded = not often.isEmpty()
+    ordinary = coded.join(often, "item", "left_anti") if crowded else coded
+    lists = ordinary.groupBy("item").agg(F.sort_array(F.collect_list("code")).alias("codes")).where(F.size("codes") > 1)
+    larger = lists.select("codes", F.posexplode("codes").alias("_at", "a")).where(F.col("_at") < F.size("codes") - 1)
+    larger = larger.select("a", F.slice("codes", F.col("_at") + 2, F.size("codes")).alias("larger")).repartition("a")
+    shared = larger.select("a", F.explode("larger").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    if crowded:
         shared = shared.checkpoint()
-        reached = _top(_similar(shared, sizes), k).where(F.col("rank") == k).select("set", F.col("similarity").alias("reached"))
-        rows = (
-            pairs.join(often, "item").join(sizes, "set").join(reached, "set", "left")
-            .withColumns({"reached": F.coalesce("reached", F.lit(0.0)), "parts": F.ceil(F.col("uses") / busy).cast("int")})
+        reached = _top(shared, k).where(F.col("rank") == k).select(F.col("set").alias("code"), F.col("similarity").alias("reached"))
+        rows = coded.join(often, "item").join(reached, "code", "left").withColumns(
+            {"reached": F.coalesce("reached", F.lit(0.0)), "parts": F.ceil(F.col("uses") / busy).cast("int")}
         )
-        a = rows.select("item", F.pmod(F.hash("set"), F.col("parts")).alias("part"), F.struct("set", "size", "reached").alias("x"))
-        b = rows.select("item", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.struct("set", "size", "reached").alias("y"))
+        a = rows.select("item", F.pmod(F.hash("code"), F.col("parts")).alias("part"), F.col("code").alias("a"), F.col("reached").alias("_a"))
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        b = rows.select("item", every_part, F.col("code").alias("b"), F.col("reached").alias("_b"))
         # No similarity exceeds the ratio of the sizes; the slack is for rounding.
-        possible = F.least("x.size", "y.size") / F.greatest("x.size", "y.size") >= F.least("x.reached", "y.reached") * (1 - 1e-12)
-        more = a.join(b, ["item", "part"]).where((F.col("x.set") < F.col("y.set")) & possible)
-        more = more.groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+        possible = _size("a") / _size("b") >= F.least("_a", "_b") * (1 - 1e-12)
+        more = a.join(b, ["item", "part"]).where((F.col("a") < F.col("b")) & possible)
+        more = more.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
         shared = shared.unionByName(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    return _top(_similar(shared, sizes), k).select("set", "rank", "other", "shared", "similarity")
+    names = [codes.select(F.col("code").alias(side), F.col("set").alias(f"_{side}")) for side in ("set", "other")]
+    return _top(shared, k).join(names[0], "set").join(names[1], "other").select(
+        F.col("_set").alias("set"), "rank", F.col("_other").alias("other"), "shared", "similarity"
+    )

@@ -1,6 +1,7 @@
 """Overlapping sets and previous rows against brute force, with busy keys that span tasks."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +56,9 @@ def test_huge_amounts_lead_the_pareto_list(spark):
     rows = spark.createDataFrame([(1, "small", 5.0), (1, "huge", 1e22), (2, "a", 3.0), (2, "b", 1.0)], "city_id int, merchant_name string, purchase_amount double")
     found = market.pareto_merchants_from(rows.withColumn("installments", F.lit(1))).collect()
     assert sorted((r.city_id, r.merchant_name, r.total, r.position) for r in found) == [(1, "huge", 1e22, 1), (2, "a", 3.0, 1), (2, "b", 1.0, 2)]
+
+
+def test_pairs_of_sets_are_counted_without_a_shuffle_of_their_own(spark):
+    table = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), ("c", 2)], "set string, item int")
+    plan = most_similar_sets(table, 5)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(a#\d+L?, b#", plan)

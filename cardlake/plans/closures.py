@@ -83,6 +83,8 @@ def customers_won_from(closures: DataFrame, purchases: DataFrame, card_parts: in
     # Reopenings come before purchases of the same instant; closures without end come last.
     ends = won.select("card_id", F.col("other_merchant_id").alias("merchant_id"), F.col("closed_to").alias("_at")).distinct()
     nothing = {"_sales": F.lit(0).cast(spent.schema["_sales"].dataType), "_sales_rest": F.lit(0.0)}
+    # Only what cards spent where they were won is added up.
+    spent = spent.join(ends.select(*pair).distinct(), pair, "left_semi")
     line = spent.withColumns({c: F.coalesce(c, zero) for c, zero in nothing.items()}).withColumn("_end", F.lit(False))
     line = line.unionByName(ends.withColumns(nothing).withColumn("_end", F.lit(True)))
     order = [F.col("_at").asc_nulls_last(), F.col("_end").desc()]

@@ -98,3 +98,17 @@ def test_customers_won_over_the_given_tables(spark, data_root):
     purchases = cleaning.well_dated(cleaning.normalize_purchases(layers.load_first_arrivals(spark, data)))
     rows = purchases.where("card_id IS NOT NULL AND merchant_id IS NOT NULL").select("card_id", "merchant_id", "purchase_date", "purchase_amount")
     assert_same_rows(closures.customers_won_after_closures(spark, data).collect(), winners(found, rows.collect()))
+
+
+def test_only_spending_where_cards_were_won_is_added_up(spark, monkeypatch):
+    day = lambda n: T0 + dt.timedelta(days=n)
+    rows = [("c1", "closed", day(1)), ("c1", "winner", day(12)), ("c2", "other", day(3)), ("c2", "other", day(14))]
+    table = spark.createDataFrame(
+        [(i, *r, 2.5, r[2]) for i, r in enumerate(rows)],
+        "purchase_id long, card_id string, merchant_id string, purchase_date timestamp, purchase_amount double, received_at timestamp",
+    )
+    closed = spark.createDataFrame([("closed", day(10), None)], "merchant_id string, closed_from timestamp, closed_to timestamp")
+    summed, added = closures.running_sums, []
+    monkeypatch.setattr(closures, "running_sums", lambda line, *args: added.extend(line.collect()) or summed(line, *args))
+    assert [tuple(r)[2:] for r in closures.customers_won_from(closed, table).collect()] == [("winner", 1, 2.5)]
+    assert {r.merchant_id for r in added} == {"winner"}

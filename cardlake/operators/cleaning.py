@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,13 +84,15 @@ def repeat_as_listed(purchases: DataFrame, merchants: DataFrame, fits: Callable[
     return join_by_merchant(purchases, copies, broadcast=fits(copies)).drop("_copy")
 
 
-def first_arrivals(df: DataFrame, key: str = "purchase_id", order: str = "received_at") -> DataFrame:
+def first_arrivals(df: DataFrame, key: str = "purchase_id", order: Sequence[str] = ("received_at",)) -> DataFrame:
     """Keep, per ``key``, the row that arrived first (smallest ``order``).
 
-    Rows tying on both columns are copies, so any of them may be kept.
+    Rows tying on all these columns are copies, so any of them may be kept.
+    The first row is told by having none before it: a filter on a row number
+    would make Spark sort every task's whole input before the shuffle as well.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).asc())
-    return df.withColumn("_arrival", F.row_number().over(w)).where("_arrival = 1").drop("_arrival")
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order])
+    return df.withColumn("_earlier", F.lag(F.lit(1)).over(w)).where("_earlier IS NULL").drop("_earlier")
 
 
 def well_dated(normalized: DataFrame, longest_delay_days: int = 365) -> DataFrame:

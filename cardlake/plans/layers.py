@@ -109,9 +109,13 @@ def load_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One raw row per purchase id, the first to arrive."""
+    """One raw row per purchase id, the first to arrive.
+
+    Rows are shuffled by purchase id right after the scan, which spreads them
+    over all cores.
+    """
     use_utc(spark)
-    return cleaning.first_arrivals(tables.read_purchases(spark, data_dir))
+    return cleaning.first_arrivals(tables.read_table(spark, data_dir, tables.PURCHASES))
 
 
 # Jobs -------------------------------------------------------------------

@@ -69,3 +69,9 @@ def test_refunds_are_added_up_before_merchants_are_named(spark, data_root):
     plan = market.refund_share_by_merchant(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     join = plan.index("Join")
     assert "Aggregate [merchant_id" in plan[join:]
+
+
+def test_copies_are_dropped_without_sorting_the_input_of_the_shuffle(spark, data_dir):
+    plan = final_plan(layers.dedupe_purchases(spark, data_dir))
+    assert "WindowGroupLimit" not in plan
+    assert plan.count("Sort [purchase_id") == 1

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from cardlake.plans import customers, gold, layers, market, models, trends
+from cardlake.plans import curation, customers, gold, layers, market, models, trends
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +72,7 @@ def test_refunds_are_added_up_before_merchants_are_named(spark, data_root):
 
 
 def test_copies_are_dropped_without_sorting_the_input_of_the_shuffle(spark, data_dir):
-    plan = final_plan(layers.dedupe_purchases(spark, data_dir))
-    assert "WindowGroupLimit" not in plan
-    assert plan.count("Sort [purchase_id") == 1
+    for df in (layers.dedupe_purchases(spark, data_dir), curation.unify_purchase_feeds(spark, data_dir)):
+        plan = final_plan(df)
+        assert "WindowGroupLimit" not in plan
+        assert plan.count("Sort [purchase_id") == 1

@@ -31,15 +31,17 @@ def exact_quantiles(
     value_col: str,
     probs: dict[str, float],
     count_col: str = "n",
+    times: str | None = None,
 ) -> DataFrame:
     """Per group: ``count_col`` (non-NULL values) and one column per named probability.
 
     The p-quantile of sorted values x1 <= ... <= xn is the linear
     interpolation at position 1 + p * (n - 1); for p = 0.5 and even n this is
-    the mean of the two middle values.
+    the mean of the two middle values.  ``times`` names a column that tells
+    how often a row's value counts; by default each counts once.
     """
     values = df.where(F.col(value_col).isNotNull())
-    counted = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    counted = values.groupBy(*group_cols, value_col).agg((F.sum(times) if times else F.count(F.lit(1))).alias("_c"))
     cumulative = running_sum(counted, group_cols, [F.col(value_col)], "_c", "_cum")
     sizes = cumulative.groupBy(*group_cols).agg(F.max("_cum").alias("_n"))  # from rows already saved
     ranked = cumulative.join(

@@ -76,3 +76,7 @@ def test_copies_are_dropped_without_sorting_the_input_of_the_shuffle(spark, data
         plan = final_plan(df)
         assert "WindowGroupLimit" not in plan
         assert plan.count("Sort [purchase_id") == 1
+
+
+def test_anomaly_scores_start_from_saved_purchases(spark, data_dir):
+    assert "purchases.parquet" not in final_plan(models.amount_anomaly_model(spark, data_dir))

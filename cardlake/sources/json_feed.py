@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions import parsing
-from cardlake.session import use_utc
+from cardlake.session import shared_dir, use_utc
 from cardlake.sources.tables import PURCHASE_COLUMNS
 from cardlake.streaming.feeds import read_if_present
 
@@ -63,11 +63,24 @@ def purchases_from_json(objects: DataFrame, column: str = "value") -> DataFrame:
     )
 
 
-def incompatible_fields(objects: DataFrame, column: str = "value") -> dict[str, int]:
+def object_shapes(objects: DataFrame, column: str = "value") -> DataFrame:
+    """One object of each set of fields and types, and how many have it: (value, objects).
+
+    Text that is no JSON object to Spark's variants is kept as it is.  What
+    fields there are, and of which types, can be told from these few rows, so
+    the feed is parsed once for it.
+    """
+    shape = F.schema_of_variant(F.try_parse_json(column))
+    return objects.groupBy(shape.alias("_shape"), F.when(shape.isNull(), F.col(column)).alias("_odd")).agg(
+        F.min(column).alias("value"), F.count(F.lit(1)).alias("objects")
+    ).select("value", "objects")
+
+
+def incompatible_fields(shapes: DataFrame) -> dict[str, int]:
     """Known fields that came as something else than text or a number, and how often."""
-    parsed = objects.select(F.try_parse_json(column).alias("_object"))
+    parsed = shapes.select(F.try_parse_json("value").alias("_object"), "objects")
     odd = r"^(ARRAY|OBJECT|BOOLEAN)"
-    counts = parsed.agg(*[F.count(F.when(_type(c).rlike(odd), 1)).alias(c) for c in PURCHASE_COLUMNS]).first().asDict()
+    counts = parsed.agg(*[F.sum(F.when(_type(c).rlike(odd), F.col("objects"))).alias(c) for c in PURCHASE_COLUMNS]).first().asDict()
     return {c: n for c, n in counts.items() if n}
 
 
@@ -77,11 +90,12 @@ def take_in_json(spark: SparkSession, objects: DataFrame, root: str, column: str
     A field that no earlier version knows starts a new one.  Known fields of
     an incompatible type are logged as a warning.
     """
-    use_utc(spark)
-    odd = incompatible_fields(objects, column)
+    shared_dir(use_utc(spark))
+    shapes = object_shapes(objects, column).checkpoint()
+    odd = incompatible_fields(shapes)
     if odd:
         LOG.warning("purchase fields of an incompatible type: %s", odd)
-    names = objects.select(F.explode(F.map_keys(F.from_json(column, "map<string,string>"))).alias("name")).distinct()
+    names = shapes.select(F.explode(F.map_keys(F.from_json("value", "map<string,string>"))).alias("name")).distinct()
     held = read_if_present(spark, f"{root}/fields", "name string, version int")
     version = 0 if held is None else held.agg(F.max("version")).first()[0] or 0
     new = names.checkpoint() if held is None else names.join(held, "name", "left_anti").checkpoint()

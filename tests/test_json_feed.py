@@ -37,3 +37,10 @@ def test_new_fields_start_versions(spark, caplog):
     assert "city_id" in caplog.text
     assert sorted(r.purchase_id for r in json_feed.read_json_purchases(spark, root).collect()) == [1, 2, 3]
     assert sorted(r.purchase_id for r in json_feed.read_json_purchases(spark, root, 1).collect()) == [1, 2]
+
+
+def test_shapes_stand_for_all_objects(spark):
+    feed = objects(spark, *[{"purchase_id": i, "city_id": "x"} for i in range(50)], *[{"purchase_id": i, "city_id": [i]} for i in range(9)], "no object", None)
+    shapes = json_feed.object_shapes(feed)
+    assert sorted(r.objects for r in shapes.collect()) == [1, 1, 9, 50]
+    assert json_feed.incompatible_fields(shapes) == {"city_id": 9}

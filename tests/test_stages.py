@@ -57,6 +57,16 @@ def test_rerun_months_replaces_only_listed_partitions(spark, inputs, tmp_path):
     assert table.where("year_month = '2018-01'").where("purchase_amount = -1.0").count() == 0
 
 
+def test_a_month_is_written_by_one_task_while_small(spark, inputs, tmp_path):
+    purchases, merchants, _ = inputs
+    paths = stages.lake_paths(str(tmp_path / "lake"))
+    stages.ingest(spark, purchases, merchants, paths["bronze"])
+    spark.read.parquet(paths["bronze"]).repartition(4).write.parquet(str(tmp_path / "dealt"))
+    stages.transform(spark, str(tmp_path / "dealt"), paths["silver"], partition_by_month=True)
+    silver = spark.read.parquet(paths["silver"])
+    assert len(silver.inputFiles()) == silver.select("year_month").distinct().count()
+
+
 def test_quarantine_splits_every_row(spark, inputs, tmp_path):
     purchases, merchants, _ = inputs
     raw = spark.read.parquet(purchases)
